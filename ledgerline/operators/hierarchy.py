@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from ledgerline.session import shared_folder
 
 
-def _cut(df: DataFrame) -> DataFrame:
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder so later steps do not replay its plan."""
     shared_folder(df.sparkSession)
     return df.checkpoint(eager=True)
 
@@ -29,7 +30,7 @@ def levels(nodes: DataFrame, node: str, parent: str, max_depth: int | None = Non
     """
     edges = nodes.select(F.col(node).alias("child"), F.col(parent).alias("parent")).where(
         F.col("parent").isNotNull())
-    frontier = _cut(nodes.where(F.col(parent).isNull()).select(
+    frontier = cut_lineage(nodes.where(F.col(parent).isNull()).select(
         F.col(node).alias("node"), F.col(node).alias("root_id"), F.lit(1).alias("level")))
     parts = [frontier]
     depth = 1
@@ -38,7 +39,7 @@ def levels(nodes: DataFrame, node: str, parent: str, max_depth: int | None = Non
             break
         step = (edges.join(frontier, edges["parent"] == frontier["node"])
                 .select(F.col("child").alias("node"), "root_id", (F.col("level") + 1).alias("level")))
-        step = _cut(step)
+        step = cut_lineage(step)
         if step.isEmpty():
             break
         parts.append(step)
@@ -59,13 +60,13 @@ def closure(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     edges = nodes.select(F.col(node).alias("child"), F.col(parent).alias("parent")).where(
         F.col("parent").isNotNull())
     roots = nodes.where(F.col(parent).isNull()).select(F.col(node).alias("node"))
-    frontier = _cut(roots)
+    frontier = cut_lineage(roots)
     level_pairs = None
     parts = []
     while True:
         children = edges.join(frontier, edges["parent"] == frontier["node"]).select(
             F.col("child").alias("node"), F.col("parent"))
-        children = _cut(children)
+        children = cut_lineage(children)
         if children.isEmpty():
             break
         direct = children.select(F.col("parent").alias("ancestor_id"), F.col("node").alias("descendant_id"),
@@ -77,7 +78,7 @@ def closure(nodes: DataFrame, node: str, parent: str) -> DataFrame:
                          .select("ancestor_id", F.col("node").alias("descendant_id"),
                                  (F.col("distance") + 1).alias("distance")))
             pairs = direct.unionByName(inherited)
-        pairs = _cut(pairs)
+        pairs = cut_lineage(pairs)
         parts.append(pairs)
         level_pairs = pairs
         frontier = children.select("node")
@@ -104,10 +105,10 @@ def unplaced(nodes: DataFrame, node: str, parent: str) -> DataFrame:
         F.col("parent").isNotNull())
     heads = edges.join(ids, edges["parent"] == ids["id"], "left_anti").select(
         F.col("child").alias("id"), F.col("parent").alias("blocking_id"))
-    frontier = _cut(heads)
+    frontier = cut_lineage(heads)
     parts = [frontier]
     while True:
-        step = _cut(edges.join(frontier, edges["parent"] == frontier["id"])
+        step = cut_lineage(edges.join(frontier, edges["parent"] == frontier["id"])
                     .select(F.col("child").alias("id"), "blocking_id"))
         if step.isEmpty():
             break
@@ -118,7 +119,7 @@ def unplaced(nodes: DataFrame, node: str, parent: str) -> DataFrame:
         orphans = orphans.unionByName(p)
     orphans = orphans.withColumn("problem", F.lit("orphan"))
 
-    rest = _cut(edges.withColumnRenamed("child", "id")
+    rest = cut_lineage(edges.withColumnRenamed("child", "id")
                 .join(rooted, "id", "left_anti").join(orphans.select("id"), "id", "left_anti"))
     n = rest.count()
     if n == 0:
@@ -127,7 +128,7 @@ def unplaced(nodes: DataFrame, node: str, parent: str) -> DataFrame:
         state = rest.select("id", F.col("parent").alias("ptr"), F.least("id", "parent").alias("low"))
         for _ in range(max(1, math.ceil(math.log2(n))) + 1):
             nxt = state.select(F.col("id").alias("_id"), F.col("ptr").alias("_ptr"), F.col("low").alias("_low"))
-            state = _cut(state.join(nxt, state["ptr"] == nxt["_id"])
+            state = cut_lineage(state.join(nxt, state["ptr"] == nxt["_id"])
                          .select("id", F.col("_ptr").alias("ptr"), F.least("low", "_low").alias("low")))
         on_cycle = state.select(F.col("id").alias("_id"), F.col("low").alias("blocking_id"))
         cycles = (state.join(on_cycle, state["ptr"] == on_cycle["_id"])

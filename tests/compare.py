@@ -32,6 +32,8 @@ def _norm(v):
         return v
     if isinstance(v, decimal.Decimal):
         return v.normalize() if v == v else "nan"
+    if hasattr(v, "asDict"):
+        return tuple(sorted((k, _norm(x)) for k, x in v.asDict().items()))
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
