@@ -46,4 +46,4 @@ def day_first_date(text: Column) -> Column:
     """Parse ``d.M.yyyy`` (one or two digits for day and month); invalid dates such as 31.02.2024,
     ISO dates and words give NULL."""
     ok = text.rlike(DAY_FIRST)
-    return F.when(ok, F.try_to_date(text, F.lit("d.M.yyyy")))
+    return F.when(ok, F.try_to_date(text, "d.M.yyyy"))
