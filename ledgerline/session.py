@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 # Settings every job assumes. Timestamps are instants rendered in UTC; adaptive execution re-plans
@@ -50,3 +52,10 @@ def shared_folder(spark: SparkSession) -> str:
     if folder and not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(folder)
     return folder.rstrip("/")
+
+
+def job_folder(spark: SparkSession, job: str, inputs: str) -> str:
+    """Where a job run from the entry points keeps its tables: under the shared folder, one place
+    per job and input folder, so that a rerun replaces its own earlier output."""
+    tag = hashlib.sha1(inputs.encode("utf-8")).hexdigest()[:12]
+    return f"{shared_folder(spark)}/ledgerline-jobs/{job}/{tag}"
