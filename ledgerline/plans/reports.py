@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import calendar_age
 from ledgerline.functions.numbers import pct
+from ledgerline.operators.recurrence import iterate_states
 from ledgerline.operators.relational import rows_on_first_date, rows_on_last_date, top_rank
 from ledgerline.plans.holdings import holdings
 from ledgerline.plans.valuation import END_DATE, daily_valuation
@@ -200,6 +201,39 @@ def lot_holding_age(hold: DataFrame, as_of: dt.date = END_DATE) -> DataFrame:
                     F.datediff(a, F.col("lot_date")).cast("int").alias("held_days")))
 
 
+def value_projection(daily: DataFrame, years: int = 5) -> DataFrame:
+    """Project each portfolio's value forward ``years`` years from its latest year end.
+
+    Seeds: the latest year-end value, the mean yearly growth of year-end values (excluding
+    dividends) and the latest dividend yield. Each year the value grows and the dividends it pays
+    are reinvested: value' = value × (1 + growth + yield), dividends' = value × yield.
+    """
+    ye = period_end_value(daily, "year")
+    w = Window.partitionBy("portfolio").orderBy("year")
+    ye = ye.withColumn("_g", F.try_divide(F.col("year_end_value").cast("double"),
+                                          F.lag("year_end_value").over(w).cast("double")) - 1)
+    divs = dividend_summary(daily).select("portfolio", "year", "dividends")
+    j = ye.join(divs, ["portfolio", "year"], "left")
+    seeds = (j.groupBy("portfolio")
+             .agg(F.max_by("year", "year").alias("year"), F.max_by("year_end_value", "year").alias("value"),
+                  F.coalesce(F.avg("_g"), F.lit(0.0)).alias("growth"),
+                  F.coalesce(F.max_by(F.try_divide(F.col("dividends").cast("double"),
+                                                   F.col("year_end_value").cast("double")), "year"),
+                             F.lit(0.0)).alias("yield"))
+             .where(F.col("value").isNotNull()))
+    init = {"year": F.col("year"), "value": F.col("value").cast("double"), "dividends": F.lit(0.0),
+            "growth": F.col("growth"), "yield": F.col("yield")}
+
+    def step(s):
+        return {"year": s["year"] + 1, "value": s["value"] * (1 + s["growth"] + s["yield"]),
+                "dividends": s["value"] * s["yield"], "growth": s["growth"], "yield": s["yield"]}
+
+    out = iterate_states(seeds, ["portfolio"], init, step, years)
+    return out.select("portfolio", "step", F.col("year").cast("int"),
+                      F.round("value", 2).alias("projected_value"), F.round("dividends", 2).alias("projected_dividends"),
+                      "growth", "yield")
+
+
 def _daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return daily_valuation(t.quotes, t.dividends, t.lots)
@@ -268,3 +302,7 @@ def security_coverage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lot_holding_age_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lot_holding_age(holdings(Tables(spark, tables_dir).lots))
+
+
+def value_projection_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return value_projection(_daily(spark, tables_dir))
