@@ -23,23 +23,26 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def levels(nodes: DataFrame, node: str, parent: str, max_depth: int | None = None) -> DataFrame:
-    """Rooted nodes with ``root_id`` and ``level`` (roots are level 1).
+def walk_down(nodes: DataFrame, node: str, parent: str, max_depth: int | None = None) -> DataFrame:
+    """Rooted nodes with ``root_id``, ``level`` (roots are 1) and ``path``, the ids from the root
+    down to the parent.
 
-    A root has a NULL parent. Orphans and nodes on or below a cycle are left out.
+    One step per level: the children of the current frontier inherit its path plus the frontier
+    node. A path is as long as the tree is deep, so ancestor pairs come from exploding it instead
+    of a second walk. Orphans and nodes on or below a cycle are never reached.
     """
-    edges = nodes.select(F.col(node).alias("child"), F.col(parent).alias("parent")).where(
-        F.col("parent").isNotNull())
+    edges = nodes.select(F.col(node).alias("_child"), F.col(parent).alias("_parent")).where(
+        F.col("_parent").isNotNull())
     frontier = cut_lineage(nodes.where(F.col(parent).isNull()).select(
-        F.col(node).alias("node"), F.col(node).alias("root_id"), F.lit(1).alias("level")))
+        F.col(node).alias("node"), F.col(node).alias("root_id"), F.lit(1).alias("level"),
+        F.array().cast("array<bigint>").alias("path")))
     parts = [frontier]
     depth = 1
-    while True:
-        if max_depth is not None and depth >= max_depth:
-            break
-        step = (edges.join(frontier, edges["parent"] == frontier["node"])
-                .select(F.col("child").alias("node"), "root_id", (F.col("level") + 1).alias("level")))
-        step = cut_lineage(step)
+    while max_depth is None or depth < max_depth:
+        step = cut_lineage(
+            edges.join(frontier, edges["_parent"] == frontier["node"])
+            .select(F.col("_child").alias("node"), "root_id", (F.col("level") + 1).alias("level"),
+                    F.concat("path", F.array(F.col("_parent").cast("bigint"))).alias("path")))
         if step.isEmpty():
             break
         parts.append(step)
@@ -51,44 +54,21 @@ def levels(nodes: DataFrame, node: str, parent: str, max_depth: int | None = Non
     return out.withColumnRenamed("node", node).withColumn("level", F.col("level").cast("int"))
 
 
-def closure(nodes: DataFrame, node: str, parent: str) -> DataFrame:
-    """Every (ancestor, descendant, distance) pair among rooted nodes; no self pairs.
+def levels(nodes: DataFrame, node: str, parent: str, max_depth: int | None = None) -> DataFrame:
+    """Rooted nodes with ``root_id`` and ``level`` (roots are level 1)."""
+    return walk_down(nodes, node, parent, max_depth).drop("path")
 
-    A level's pairs are its parent edges plus the parents' pairs one step longer, so each step
-    only touches the pairs of the level above.
-    """
-    edges = nodes.select(F.col(node).alias("child"), F.col(parent).alias("parent")).where(
-        F.col("parent").isNotNull())
-    roots = nodes.where(F.col(parent).isNull()).select(F.col(node).alias("node"))
-    frontier = cut_lineage(roots)
-    level_pairs = None
-    parts = []
-    while True:
-        children = edges.join(frontier, edges["parent"] == frontier["node"]).select(
-            F.col("child").alias("node"), F.col("parent"))
-        children = cut_lineage(children)
-        if children.isEmpty():
-            break
-        direct = children.select(F.col("parent").alias("ancestor_id"), F.col("node").alias("descendant_id"),
-                                 F.lit(1).alias("distance"))
-        if level_pairs is None:
-            pairs = direct
-        else:
-            inherited = (children.join(level_pairs, children["parent"] == level_pairs["descendant_id"])
-                         .select("ancestor_id", F.col("node").alias("descendant_id"),
-                                 (F.col("distance") + 1).alias("distance")))
-            pairs = direct.unionByName(inherited)
-        pairs = cut_lineage(pairs)
-        parts.append(pairs)
-        level_pairs = pairs
-        frontier = children.select("node")
-    if not parts:
-        spark = nodes.sparkSession
-        return spark.createDataFrame([], "ancestor_id bigint, descendant_id bigint, distance int")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.withColumn("distance", F.col("distance").cast("int"))
+
+def closure_from_walk(walk: DataFrame, node: str) -> DataFrame:
+    """Every (ancestor, descendant, distance) pair of a walk; no self pairs."""
+    pairs = walk.select(F.col(node).alias("descendant_id"), "level",
+                        F.posexplode("path").alias("_i", "ancestor_id"))
+    return pairs.select("ancestor_id", "descendant_id", (F.col("level") - F.col("_i") - 1).cast("int").alias("distance"))
+
+
+def closure(nodes: DataFrame, node: str, parent: str) -> DataFrame:
+    """Every (ancestor, descendant, distance) pair among rooted nodes; no self pairs."""
+    return closure_from_walk(walk_down(nodes, node, parent), node)
 
 
 def unplaced(nodes: DataFrame, node: str, parent: str) -> DataFrame:

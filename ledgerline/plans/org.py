@@ -11,25 +11,33 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.numbers import pct
-from ledgerline.operators.hierarchy import closure, levels, unplaced
+from ledgerline.operators.hierarchy import closure_from_walk, unplaced, walk_down
 from ledgerline.sources.tables import Tables
 
 ID, PARENT = "employee_id", "manager_id"
 
 
-def org_levels(employees: DataFrame) -> DataFrame:
-    return levels(employees, ID, PARENT).select(ID, "root_id", "level")
+def org_walk(employees: DataFrame) -> DataFrame:
+    """Rooted employees with root, level and the manager path from the root (materialised)."""
+    return walk_down(employees, ID, PARENT)
 
 
-def org_closure(employees: DataFrame) -> DataFrame:
-    return closure(employees, ID, PARENT)
+def org_levels(employees: DataFrame, walk: DataFrame | None = None) -> DataFrame:
+    w = walk if walk is not None else org_walk(employees)
+    return w.select(ID, "root_id", "level")
+
+
+def org_closure(employees: DataFrame, walk: DataFrame | None = None) -> DataFrame:
+    w = walk if walk is not None else org_walk(employees)
+    return closure_from_walk(w, ID)
 
 
 def ancestor_chain(employees: DataFrame) -> DataFrame:
     """Per rooted employee, every manager above with its hop count, closed by a row holding the depth."""
-    pairs = org_closure(employees).select(F.col("descendant_id").alias(ID), "ancestor_id",
-                                         F.col("distance").alias("hops"))
-    closing = org_levels(employees).select(ID, F.lit(None).cast("bigint").alias("ancestor_id"),
+    walk = org_walk(employees)
+    pairs = org_closure(employees, walk).select(F.col("descendant_id").alias(ID), "ancestor_id",
+                                               F.col("distance").alias("hops"))
+    closing = org_levels(employees, walk).select(ID, F.lit(None).cast("bigint").alias("ancestor_id"),
                                            F.col("level").alias("hops"))
     return pairs.unionByName(closing)
 
@@ -45,8 +53,9 @@ def _team(employees: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def subtree_rollup(employees: DataFrame) -> DataFrame:
     """Level, team size below and salary budget of the whole subtree including the employee."""
-    lv = org_levels(employees)
-    team = _team(employees, org_closure(employees)).withColumnRenamed("ancestor_id", ID)
+    walk = org_walk(employees)
+    lv = org_levels(employees, walk)
+    team = _team(employees, org_closure(employees, walk)).withColumnRenamed("ancestor_id", ID)
     people = employees.select(ID, "employee_name", F.coalesce("salary", F.lit(0)).alias("_own"))
     out = lv.join(people, ID).join(team, ID, "left")
     return out.select(ID, "employee_name", "level",
