@@ -1,10 +1,9 @@
 """Tree walks over adjacency lists (``id``, ``parent``) as iterative, checkpointed joins.
 
-Walks go down from the roots one level per step: a step joins the children of the current
-frontier, so the work of a step is proportional to that level, and the loop ends when a level
-comes back empty. Lineage is cut with ``checkpoint()`` into the cluster's shared checkpoint
-folder, so a lost executor recomputes at most one step. Nodes on or under a cycle are never
-reached from a root, which is how such nodes are told apart from rooted ones.
+Levels and ancestor pairs use pointer doubling, so the number of rounds grows with log2 of the
+tree depth, not with the depth. Lineage is cut with ``checkpoint()`` into the cluster's shared
+checkpoint folder after every round, so a lost executor recomputes at most one round. Nodes on or
+under a cycle never reach a root, which is how they are told apart from rooted ones.
 """
 
 from __future__ import annotations
@@ -23,52 +22,63 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def walk_down(nodes: DataFrame, node: str, parent: str, max_depth: int | None = None) -> DataFrame:
-    """Rooted nodes with ``root_id``, ``level`` (roots are 1) and ``path``, the ids from the root
-    down to the parent.
+def levels(nodes: DataFrame, node: str, parent: str) -> DataFrame:
+    """Rooted nodes with ``root_id`` and ``level`` (roots are level 1), by pointer doubling.
 
-    One step per level: the children of the current frontier inherit its path plus the frontier
-    node. A path is as long as the tree is deep, so ancestor pairs come from exploding it instead
-    of a second walk. Orphans and nodes on or below a cycle are never reached.
+    Every node keeps a pointer to its farthest known ancestor and the distance to it; a round
+    replaces the pointer by that ancestor's pointer, doubling the distance covered, so the walk
+    takes about log2(depth) rounds. Pointers stop at a root. A round that settles no new node
+    ends the walk: a node at depth D implies nodes at every smaller depth. Orphans (pointer stuck
+    on a missing id) and nodes on or below a cycle (pointer circling) never settle.
     """
-    edges = nodes.select(F.col(node).alias("_child"), F.col(parent).alias("_parent")).where(
-        F.col("_parent").isNotNull())
-    frontier = cut_lineage(nodes.where(F.col(parent).isNull()).select(
-        F.col(node).alias("node"), F.col(node).alias("root_id"), F.lit(1).alias("level"),
-        F.array().cast("array<bigint>").alias("path")))
-    parts = [frontier]
-    depth = 1
-    while max_depth is None or depth < max_depth:
-        step = cut_lineage(
-            edges.join(frontier, edges["_parent"] == frontier["node"])
-            .select(F.col("_child").alias("node"), "root_id", (F.col("level") + 1).alias("level"),
-                    F.concat("path", F.array(F.col("_parent").cast("bigint"))).alias("path")))
-        if step.isEmpty():
+    base = nodes.select(F.col(node).alias("id"), F.col(parent).alias("parent"))
+    is_root = F.col("parent").isNull()
+    state = cut_lineage(base.select(
+        "id", F.when(is_root, F.col("id")).otherwise(F.col("parent")).alias("anc"),
+        F.when(is_root, F.lit(0)).otherwise(F.lit(1)).alias("dist"), is_root.alias("done")))
+    settled = state.where("done").count()
+    while True:
+        look = state.select(F.col("id").alias("_id"), F.col("anc").alias("_anc"), F.col("dist").alias("_dist"),
+                            F.col("done").alias("_done"))
+        active = state.where(~F.col("done"))
+        moved = active.join(look, active["anc"] == look["_id"], "left").select(
+            "id", F.coalesce("_anc", "anc").alias("anc"),
+            (F.col("dist") + F.coalesce("_dist", F.lit(0))).alias("dist"),
+            F.coalesce("_done", F.lit(False)).alias("done"))
+        nxt = cut_lineage(state.where("done").unionByName(moved))
+        now = nxt.where("done").count()
+        state = nxt
+        if now == settled:
             break
-        parts.append(step)
-        frontier = step
-        depth += 1
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.withColumnRenamed("node", node).withColumn("level", F.col("level").cast("int"))
-
-
-def levels(nodes: DataFrame, node: str, parent: str, max_depth: int | None = None) -> DataFrame:
-    """Rooted nodes with ``root_id`` and ``level`` (roots are level 1)."""
-    return walk_down(nodes, node, parent, max_depth).drop("path")
+        settled = now
+    return state.where("done").select(F.col("id").alias(node), F.col("anc").alias("root_id"),
+                                      (F.col("dist") + 1).cast("int").alias("level"))
 
 
-def closure_from_walk(walk: DataFrame, node: str) -> DataFrame:
-    """Every (ancestor, descendant, distance) pair of a walk; no self pairs."""
-    pairs = walk.select(F.col(node).alias("descendant_id"), "level",
-                        F.posexplode("path").alias("_i", "ancestor_id"))
-    return pairs.select("ancestor_id", "descendant_id", (F.col("level") - F.col("_i") - 1).cast("int").alias("distance"))
+def closure(nodes: DataFrame, node: str, parent: str, rooted: DataFrame | None = None) -> DataFrame:
+    """Every (ancestor, descendant, distance) pair among rooted nodes; no self pairs.
 
-
-def closure(nodes: DataFrame, node: str, parent: str) -> DataFrame:
-    """Every (ancestor, descendant, distance) pair among rooted nodes; no self pairs."""
-    return closure_from_walk(walk_down(nodes, node, parent), node)
+    Built by doubling: ``pairs`` holds distances 1..2^k and ``jump`` each node's ancestor exactly
+    2^k up; joining them adds distances 2^k + 1..2^(k+1). About log2(depth) rounds, and each pair
+    is produced once. ``rooted`` may pass a ``levels`` result already computed.
+    """
+    lv = rooted if rooted is not None else levels(nodes, node, parent)
+    edges = (nodes.select(F.col(node).alias("descendant_id"), F.col(parent).alias("ancestor_id"))
+             .where(F.col("ancestor_id").isNotNull())
+             .join(lv.select(F.col(node).alias("descendant_id")), "descendant_id", "left_semi"))
+    deepest = lv.agg(F.max("level")).first()[0] or 1
+    pairs = cut_lineage(edges.select("ancestor_id", "descendant_id", F.lit(1).alias("distance")))
+    jump = pairs.select(F.col("descendant_id").alias("_v"), F.col("ancestor_id").alias("_u"))
+    span = 1
+    while span < deepest - 1:
+        longer = (jump.join(pairs, jump["_u"] == pairs["descendant_id"])
+                  .select("ancestor_id", F.col("_v").alias("descendant_id"),
+                          (F.col("distance") + F.lit(span)).alias("distance")))
+        pairs = cut_lineage(pairs.unionByName(longer))
+        hop = jump.select(F.col("_v").alias("_w"), F.col("_u").alias("_x"))
+        jump = cut_lineage(jump.join(hop, jump["_u"] == hop["_w"]).select("_v", F.col("_x").alias("_u")))
+        span *= 2
+    return pairs.withColumn("distance", F.col("distance").cast("int"))
 
 
 def unplaced(nodes: DataFrame, node: str, parent: str) -> DataFrame:

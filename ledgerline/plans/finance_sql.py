@@ -80,3 +80,20 @@ b AS (SELECT division, min(month_start) AS lo, max(month_start) AS hi FROM u GRO
 g AS (SELECT division, CAST(unnest(generate_series(lo, hi, INTERVAL 1 MONTH)) AS DATE) AS month_start FROM b)
 SELECT g.division, g.month_start, u.revenue, u.cost, u.revenue IS NOT NULL AS present
 FROM g LEFT JOIN u ON u.division = g.division AND u.month_start = g.month_start"""
+
+DIVISION_SCORECARD_SQL = f"""
+WITH pl AS (SELECT year, division, sum(revenue) AS revenue, sum(revenue) - sum(cost) AS profit,
+                   {pct_sql('sum(revenue) - sum(cost)', 'sum(revenue)')} AS margin_pct,
+                   {pct_sql('sum(billable)', 'sum(billable + nonbillable + away)')} AS billable_pct,
+                   {pct_sql('sum(revenue) FILTER (WHERE fte IS NOT NULL)', 'coalesce(sum(fte) FILTER (WHERE fte IS NOT NULL), 0)', factor=1, precision=20)} AS revenue_per_fte
+            FROM {U} GROUP BY year, division),
+long AS (
+  SELECT year, division, 'revenue' AS metric, CAST(revenue AS DOUBLE) AS value FROM pl
+  UNION ALL SELECT year, division, 'profit', CAST(profit AS DOUBLE) FROM pl
+  UNION ALL SELECT year, division, 'margin_pct', CAST(margin_pct AS DOUBLE) FROM pl
+  UNION ALL SELECT year, division, 'billable_pct', CAST(billable_pct AS DOUBLE) FROM pl
+  UNION ALL SELECT year, division, 'revenue_per_fte', CAST(revenue_per_fte AS DOUBLE) FROM pl)
+SELECT year, division, metric, value,
+       CAST(CASE WHEN value IS NOT NULL THEN rank() OVER (PARTITION BY year, metric ORDER BY value DESC NULLS LAST) END
+            AS INTEGER) AS rank
+FROM long"""

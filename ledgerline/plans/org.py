@@ -11,15 +11,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.numbers import pct
-from ledgerline.operators.hierarchy import closure_from_walk, unplaced, walk_down
+from ledgerline.operators.hierarchy import closure, levels, unplaced
 from ledgerline.sources.tables import Tables
 
 ID, PARENT = "employee_id", "manager_id"
 
 
 def org_walk(employees: DataFrame) -> DataFrame:
-    """Rooted employees with root, level and the manager path from the root (materialised)."""
-    return walk_down(employees, ID, PARENT)
+    """Rooted employees with their root and level (materialised in the checkpoint folder)."""
+    return levels(employees, ID, PARENT)
 
 
 def org_levels(employees: DataFrame, walk: DataFrame | None = None) -> DataFrame:
@@ -28,8 +28,7 @@ def org_levels(employees: DataFrame, walk: DataFrame | None = None) -> DataFrame
 
 
 def org_closure(employees: DataFrame, walk: DataFrame | None = None) -> DataFrame:
-    w = walk if walk is not None else org_walk(employees)
-    return closure_from_walk(w, ID)
+    return closure(employees, ID, PARENT, rooted=walk)
 
 
 def ancestor_chain(employees: DataFrame) -> DataFrame:

@@ -251,3 +251,7 @@ SELECT portfolio_name, ticker, lot_date, CAST(tm // 12 AS INTEGER) AS years, CAS
        CAST(dd AS INTEGER) AS days, CAST(tm AS INTEGER) AS total_months,
        CAST(date_diff('day', lot_date, {END}) AS INTEGER) AS held_days
 FROM a"""
+
+UNMATCHED_DIVIDENDS_SQL = f"""WITH {PRICES_CTE}
+SELECT ticker, d AS date, amt AS dividend_amount FROM div_days dd
+WHERE NOT EXISTS (SELECT 1 FROM quotes q WHERE q.ticker = dd.ticker AND q.trade_date = dd.d)"""

@@ -98,3 +98,8 @@ def quote_duplicates_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quote_gaps_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quote_gaps(Tables(spark, tables_dir).quotes)
+
+
+def unmatched_dividends_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return unmatched_dividends(t.quotes, t.dividends)

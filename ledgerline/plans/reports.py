@@ -131,10 +131,13 @@ def largest_positions(daily: DataFrame, as_of: dt.date = END_DATE, k: int = 3) -
 
 def portfolio_daily_totals(daily: DataFrame) -> DataFrame:
     """Daily total value, dividends and positions per portfolio, with its share of all portfolios."""
-    t = (daily.groupBy("portfolio", "date")
-         .agg(F.sum("portfolio_value").cast("decimal(31,2)").alias("total_value"),
-              F.sum("received_dividends").cast("decimal(31,2)").alias("dividends"),
-              F.count_distinct("ticker").alias("positions")))
+    # Sum per ticker first, so positions is a plain count and no distinct aggregate is expanded.
+    per_ticker = (daily.groupBy("portfolio", "date", "ticker")
+                  .agg(F.sum("portfolio_value").alias("_v"), F.sum("received_dividends").alias("_d")))
+    t = (per_ticker.groupBy("portfolio", "date")
+         .agg(F.sum("_v").cast("decimal(31,2)").alias("total_value"),
+              F.sum("_d").cast("decimal(31,2)").alias("dividends"),
+              F.count(F.lit(1)).alias("positions")))
     all_value = F.sum("total_value").over(Window.partitionBy("date"))
     return t.select("portfolio", "date", "total_value", "dividends", "positions",
                     pct(F.col("total_value"), all_value, scale=2, places=4, precision=14).alias("share_of_all_pct"))

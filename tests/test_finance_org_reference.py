@@ -13,6 +13,7 @@ CASES = [
     (finance.productivity_report, FS.PRODUCTIVITY_SQL),
     (finance.target_achievement_report, FS.TARGET_ACHIEVEMENT_SQL),
     (finance.cumulative_financials_report, FS.CUMULATIVE_FINANCIALS_SQL),
+    (finance.division_scorecard_report, FS.DIVISION_SCORECARD_SQL),
     (finance.division_profit_streak_labels_report, FS.DIVISION_PROFIT_STREAK_LABELS_SQL),
     (finance.division_month_grid_report, FS.DIVISION_MONTH_GRID_SQL),
     (org.org_levels_report, OS.ORG_LEVELS_SQL),

@@ -9,6 +9,7 @@ CASES = [
     (holdings.load_holdings_report, S.LOAD_HOLDINGS_SQL),
     (holdings.holdings_violations_report, S.HOLDINGS_VIOLATIONS_SQL),
     (prices.merge_price_feed_report, S.MERGE_PRICE_FEED_SQL),
+    (prices.unmatched_dividends_report, S.UNMATCHED_DIVIDENDS_SQL),
     (prices.quote_duplicates_report, S.QUOTE_DUPLICATES_SQL),
     (prices.quote_gaps_report, S.QUOTE_GAPS_SQL),
     (valuation.filled_daily_closes_report, S.FILLED_DAILY_CLOSES_SQL),
