@@ -47,9 +47,12 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         folder = spark.sparkContext.getCheckpointDir()
+        # The context's folder ends in a per-application id; keep job state beside it, not inside.
+        if folder:
+            folder = folder.rstrip("/").rsplit("/", 1)[0]
     if not folder:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-    if folder and not spark.sparkContext.getCheckpointDir():
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(folder)
     return folder.rstrip("/")
 
