@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.operators.constraints import flag_constraints, passing_rows, violations
 from ledgerline.sources.tables import Tables
 
 LOT_COLUMNS = ["lot_date", "ticker", "shares", "name", "portfolio_name"]
@@ -26,37 +27,18 @@ def normalise_lots(lots: DataFrame) -> DataFrame:
 
 def checked_lots(lots: DataFrame) -> DataFrame:
     """Distinct normalised lots with ``key_rows`` and one boolean per rule."""
-    rows = normalise_lots(lots)
-    # Grouping puts NULL key parts together; the null-safe join keeps them together.
-    counts = (rows.groupBy(*LOT_KEY).agg(F.count(F.lit(1)).alias("key_rows"))
-              .select(*[F.col(c).alias(f"_k_{c}") for c in LOT_KEY], "key_rows"))
-    cond = [rows[c].eqNullSafe(counts[f"_k_{c}"]) for c in LOT_KEY]
-    out = rows.join(counts, cond).select(*LOT_COLUMNS, "key_rows")
-    any_null = F.lit(False)
-    for c in LOT_COLUMNS:
-        any_null = any_null | F.col(c).isNull()
-    too_long = ((F.length("ticker") > MAX_TICKER) | (F.length("name") > MAX_NAME)
-                | (F.length("portfolio_name") > MAX_NAME))
-    return out.select(*LOT_COLUMNS, "key_rows",
-                      any_null.alias("_null"),
-                      F.coalesce(too_long, F.lit(False)).alias("_length"),
-                      (F.col("key_rows") > 1).alias("_key"))
+    return flag_constraints(normalise_lots(lots), LOT_KEY, LOT_COLUMNS,
+                            {"ticker": MAX_TICKER, "name": MAX_NAME, "portfolio_name": MAX_NAME})
 
 
 def holdings(lots: DataFrame) -> DataFrame:
     """Accepted holdings: distinct normalised lots that break no rule; the key is unique."""
-    c = checked_lots(lots)
-    return c.where(~(F.col("_null") | F.col("_length") | F.col("_key"))).select(*LOT_COLUMNS)
+    return passing_rows(checked_lots(lots)).select(*LOT_COLUMNS)
 
 
 def holdings_violations(lots: DataFrame) -> DataFrame:
     """One row per distinct lot row and rule it breaks ('null', 'length', 'key')."""
-    c = checked_lots(lots)
-    rules = F.filter(F.array(F.when(F.col("_null"), F.lit("null")),
-                             F.when(F.col("_length"), F.lit("length")),
-                             F.when(F.col("_key"), F.lit("key"))),
-                     lambda r: r.isNotNull())
-    return c.select(*LOT_COLUMNS, F.explode(rules).alias("rule"), "key_rows")
+    return violations(checked_lots(lots)).select(*LOT_COLUMNS, "rule", "key_rows")
 
 
 def load_holdings_report(spark: SparkSession, tables_dir: str) -> DataFrame:

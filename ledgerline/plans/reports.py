@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import calendar_age
 from ledgerline.functions.numbers import pct
+from ledgerline.operators.calendars import period_calendar, period_lookup
 from ledgerline.operators.recurrence import iterate_states
 from ledgerline.operators.relational import rows_on_first_date, rows_on_last_date, top_rank
 from ledgerline.plans.holdings import holdings
@@ -237,6 +238,20 @@ def value_projection(daily: DataFrame, years: int = 5) -> DataFrame:
                       "growth", "yield")
 
 
+def period_start_values(daily: DataFrame, as_of: dt.date = END_DATE) -> DataFrame:
+    """Portfolio value on each period start of a trend view ending at ``as_of``.
+
+    Periods: the last 13 days, 13 Monday-started weeks, 25 month starts and 13 quarter starts.
+    A start with no valuation rows has a NULL value.
+    """
+    totals = (daily.groupBy("portfolio", "date")
+              .agg(F.sum("portfolio_value").cast("decimal(31,2)").alias("value")))
+    anchors = daily.select("portfolio").distinct().withColumn("as_of", F.lit(as_of))
+    cal = period_calendar(anchors, "as_of", ["portfolio"])
+    return period_lookup(cal, totals, ["portfolio"], value_cols=["value"]).select(
+        "portfolio", "period_group", "start_date", "value")
+
+
 def _daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return daily_valuation(t.quotes, t.dividends, t.lots)
@@ -309,3 +324,7 @@ def lot_holding_age_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def value_projection_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return value_projection(_daily(spark, tables_dir))
+
+
+def period_start_values_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return period_start_values(_daily(spark, tables_dir))

@@ -130,3 +130,24 @@ def test_percentages_round_half_away_from_zero(spark):
     df = spark.createDataFrame([(1, 8), (-1, 8), (1, 3), (5, 0), (None, 2), (12345, 100000)], "n long, d long")
     got = [r[0] for r in df.select(pct(F.col("n"), F.col("d"))).collect()]
     assert [None if g is None else str(g) for g in got] == ["12.50", "-12.50", "33.33", None, None, "12.35"]
+
+
+def test_period_calendar_has_64_starts_per_anchor(spark):
+    from ledgerline.operators.calendars import period_calendar
+    anchors = spark.createDataFrame([("a", dt.date(2024, 12, 31)), ("b", dt.date(2023, 3, 1))], "k string, d date")
+    cal = period_calendar(anchors, "d", ["k"])
+    counts = {(r.k, r.period_group): r["count"] for r in cal.groupBy("k", "period_group").count().collect()}
+    assert all(counts[(k, g)] == n for k in "ab" for g, n in (("D", 13), ("W", 13), ("M", 25), ("Q", 13)))
+    weeks = [r.start_date for r in cal.where("k = 'a' AND period_group = 'W'").collect()]
+    assert all(w.weekday() == 0 for w in weeks) and max(weeks) == dt.date(2024, 12, 30)
+
+
+def test_date_dimension_neighbours_and_clamp(spark):
+    from ledgerline.operators.calendars import date_dimension
+    anchors = spark.createDataFrame([("a", dt.date(2024, 6, 15))], "k string, d date")
+    rows = date_dimension(anchors, "d", ["k"]).orderBy("date").collect()
+    assert rows[0].date == dt.date(2023, 1, 1) and rows[-1].date == dt.date(2024, 1, 1)
+    assert all(r.total_days == 366 for r in rows)
+    assert rows[-2].next_day == dt.date(2024, 1, 1) and rows[-2].day_after_next is None
+    assert rows[-2].day_after_next_clamped == dt.date(2024, 1, 1)
+    assert rows[0].day_after_next == rows[0].day_after_next_clamped == dt.date(2023, 1, 3)

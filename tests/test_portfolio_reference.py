@@ -31,6 +31,7 @@ CASES = [
     (reports.portfolio_ticker_list_report, S.PORTFOLIO_TICKER_LIST_SQL),
     (reports.security_coverage_report, S.SECURITY_COVERAGE_SQL),
     (reports.lot_holding_age_report, S.LOT_HOLDING_AGE_SQL),
+    (reports.period_start_values_report, S.PERIOD_START_VALUES_SQL),
 ]
 
 
