@@ -17,7 +17,8 @@ from ledgerline.operators.calendars import period_calendar, period_lookup
 from ledgerline.operators.recurrence import iterate_states
 from ledgerline.operators.relational import rows_on_first_date, rows_on_last_date, top_rank
 from ledgerline.plans.holdings import holdings
-from ledgerline.plans.valuation import END_DATE, daily_valuation
+from ledgerline.plans.prices import merge_price_feed
+from ledgerline.plans.valuation import END_DATE, daily_valuation, filled_daily_closes
 from ledgerline.sources.tables import Tables
 
 
@@ -50,9 +51,12 @@ def period_end_value(daily: DataFrame, grain: str = "year") -> DataFrame:
             .select("portfolio", *[F.col(c).cast("int").alias(c) for c in period_cols], name))
 
 
-def rolling_month_end_value(daily: DataFrame, n: int = 3) -> DataFrame:
-    """Month-end value with the mean of it and up to ``n - 1`` preceding month rows."""
-    m = period_end_value(daily, "month")
+def rolling_month_end_value(daily: DataFrame, n: int = 3, month_end: DataFrame | None = None) -> DataFrame:
+    """Month-end value with the mean of it and up to ``n - 1`` preceding month rows.
+
+    ``month_end`` may pass month-end values already computed (for example from the feeds).
+    """
+    m = month_end if month_end is not None else period_end_value(daily, "month")
     w = _trailing(["portfolio"], ["year", "month"], n)
     return m.withColumn(f"rolling_avg_{n}", F.avg(F.col("month_end_value").cast("double")).over(w))
 
@@ -83,12 +87,15 @@ def quarterly_returns(daily: DataFrame) -> DataFrame:
          .alias("running_start"))
 
 
-def value_change(daily: DataFrame) -> DataFrame:
+def value_change(daily: DataFrame | None, month_end: DataFrame | None = None,
+                 year_end: DataFrame | None = None) -> DataFrame:
     """Monthly and yearly value with the change from the portfolio's preceding period row."""
-    m = period_end_value(daily, "month").select(
+    month_end = month_end if month_end is not None else period_end_value(daily, "month")
+    year_end = year_end if year_end is not None else period_end_value(daily, "year")
+    m = month_end.select(
         "portfolio", F.lit("month").alias("grain"), F.make_date("year", "month", F.lit(1)).alias("period_start"),
         F.col("month_end_value").alias("value"))
-    y = period_end_value(daily, "year").select(
+    y = year_end.select(
         "portfolio", F.lit("year").alias("grain"), F.make_date("year", F.lit(1), F.lit(1)).alias("period_start"),
         F.col("year_end_value").alias("value"))
     both = m.unionByName(y)
@@ -252,21 +259,59 @@ def period_start_values(daily: DataFrame, as_of: dt.date = END_DATE) -> DataFram
         "portfolio", "period_group", "start_date", "value")
 
 
+def period_end_value_from_feeds(quotes: DataFrame, dividends: DataFrame, lots: DataFrame, grain: str = "year",
+                                end: dt.date = END_DATE) -> DataFrame:
+    """``period_end_value`` of the daily valuation, valuing only the period-end days.
+
+    Every lot has a valuation row on every day from its lot date to ``end``, so the last valued day
+    of a (portfolio, ticker, period) is the period's last day, or ``end`` in the final period, and
+    every lot dated on or before it counts. Closes are still filled forward over every day of each
+    ticker's spine, but lots are expanded only to their period ends: lots × periods rows instead of
+    lots × days, with the same result.
+    """
+    if grain not in ("year", "month"):
+        raise ValueError(f"grain must be 'year' or 'month', not {grain!r}")
+    h = holdings(lots)
+    filled = filled_daily_closes(merge_price_feed(quotes, dividends), h, end)
+    stop = F.lit(end)
+    if grain == "year":
+        ends = F.transform(F.sequence(F.year("lot_date"), F.year(stop)),
+                           lambda y: F.least(F.make_date(y, F.lit(12), F.lit(31)), stop))
+        is_end = (F.month("date") == 12) & (F.dayofmonth("date") == 31)
+    else:
+        ends = F.transform(F.sequence(F.trunc("lot_date", "month"), F.trunc(stop, "month"), F.expr("INTERVAL 1 MONTH")),
+                           lambda m: F.least(F.last_day(m), stop))
+        is_end = F.col("date") == F.last_day("date")
+    closes = filled.where(is_end | (F.col("date") == stop)).select("ticker", "date", "closing_price")
+    lot_ends = (h.where(F.col("lot_date") <= stop)
+                .select("ticker", "shares", F.col("portfolio_name").alias("portfolio"), F.explode(ends).alias("date")))
+    valued = lot_ends.join(closes, ["ticker", "date"], "left").select(
+        "portfolio", "date", (F.col("shares") * F.col("closing_price")).cast("decimal(21,2)").alias("portfolio_value"))
+    periods = {"year": F.year("date")} if grain == "year" else {"year": F.year("date"), "month": F.month("date")}
+    name = f"{grain}_end_value"
+    return (valued.groupBy("portfolio", *[c.alias(n) for n, c in periods.items()])
+            .agg(F.sum("portfolio_value").cast("decimal(31,2)").alias(name))
+            .select("portfolio", *[F.col(n).cast("int").alias(n) for n in periods], name))
+
+
 def _daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return daily_valuation(t.quotes, t.dividends, t.lots)
 
 
 def year_end_value_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return period_end_value(_daily(spark, tables_dir), "year")
+    t = Tables(spark, tables_dir)
+    return period_end_value_from_feeds(t.quotes, t.dividends, t.lots, "year")
 
 
 def month_end_value_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return period_end_value(_daily(spark, tables_dir), "month")
+    t = Tables(spark, tables_dir)
+    return period_end_value_from_feeds(t.quotes, t.dividends, t.lots, "month")
 
 
 def rolling_month_end_value_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rolling_month_end_value(_daily(spark, tables_dir))
+    t = Tables(spark, tables_dir)
+    return rolling_month_end_value(None, month_end=period_end_value_from_feeds(t.quotes, t.dividends, t.lots, "month"))
 
 
 def dividend_summary_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -282,7 +327,9 @@ def quarterly_returns_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def value_change_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return value_change(_daily(spark, tables_dir))
+    t = Tables(spark, tables_dir)
+    return value_change(None, period_end_value_from_feeds(t.quotes, t.dividends, t.lots, "month"),
+                        period_end_value_from_feeds(t.quotes, t.dividends, t.lots, "year"))
 
 
 def dividend_yield_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -40,3 +40,13 @@ CASES = [
 def test_matches_reference_sql(spark, request, folder, job, sql):
     tables_dir = request.getfixturevalue(folder)
     assert_same_rows(job(spark, tables_dir), tables_dir, sql)
+
+
+@pytest.mark.parametrize("grain", ["year", "month"])
+@pytest.mark.parametrize("folder", ["sf0001", "odd"])
+def test_period_ends_from_feeds_equal_those_of_the_full_valuation(spark, request, folder, grain):
+    from ledgerline.sources.tables import Tables
+    t = Tables(spark, request.getfixturevalue(folder))
+    full = reports.period_end_value(valuation.daily_valuation(t.quotes, t.dividends, t.lots), grain)
+    fast = reports.period_end_value_from_feeds(t.quotes, t.dividends, t.lots, grain)
+    assert full.exceptAll(fast).count() == 0 and fast.exceptAll(full).count() == 0
