@@ -61,14 +61,47 @@ def rolling_month_end_value(daily: DataFrame, n: int = 3, month_end: DataFrame |
     return m.withColumn(f"rolling_avg_{n}", F.avg(F.col("month_end_value").cast("double")).over(w))
 
 
+def yearly_dividends(daily: DataFrame, by: str = "portfolio") -> DataFrame:
+    """Dividends received per ``by`` and calendar year with valuation rows."""
+    return (daily.groupBy(by, F.year("date").cast("int").alias("year"))
+            .agg(F.sum("received_dividends").cast("decimal(31,2)").alias("dividends")))
+
+
+def summarise_dividends(yearly: DataFrame, by: str = "portfolio", n: int = 3) -> DataFrame:
+    """Running total and trailing ``n``-row mean of yearly dividends per ``by``."""
+    return yearly.select(by, "year", "dividends",
+                         F.sum("dividends").over(_running([by], ["year"])).cast("decimal(38,2)").alias("running_total"),
+                         F.avg(F.col("dividends").cast("double")).over(_trailing([by], ["year"], n))
+                         .alias(f"trailing_avg_{n}"))
+
+
 def dividend_summary(daily: DataFrame, by: str = "portfolio", n: int = 3) -> DataFrame:
     """Yearly dividends per ``by`` with a running total and a trailing ``n``-row mean."""
-    y = (daily.groupBy(by, F.year("date").cast("int").alias("year"))
-         .agg(F.sum("received_dividends").cast("decimal(31,2)").alias("dividends")))
-    return y.select(by, "year", "dividends",
-                    F.sum("dividends").over(_running([by], ["year"])).cast("decimal(38,2)").alias("running_total"),
-                    F.avg(F.col("dividends").cast("double")).over(_trailing([by], ["year"], n))
-                     .alias(f"trailing_avg_{n}"))
+    return summarise_dividends(yearly_dividends(daily, by), by, n)
+
+
+def yearly_dividends_from_feeds(quotes: DataFrame, dividends: DataFrame, lots: DataFrame, by: str = "portfolio",
+                                end: dt.date = END_DATE) -> DataFrame:
+    """``yearly_dividends`` of the daily valuation, touching only dividend days.
+
+    A lot receives a dividend on each priced day from its lot date to ``end`` whose dividend is
+    not zero; every other valuation row adds 0.00. Lots are expanded to their years and joined to
+    the dividend days on (ticker, year), which spreads a widely held ticker over its years. The
+    groups are every (``by``, year) with valuation rows, that is every year a lot is held.
+    """
+    h = holdings(lots).where(F.col("lot_date") <= F.lit(end)).withColumnRenamed("portfolio_name", "portfolio")
+    paid = (merge_price_feed(quotes, dividends)
+            .where((F.col("dividend_amount") != 0) & (F.col("date") <= F.lit(end)))
+            .select("ticker", "date", "dividend_amount", F.year("date").alias("year")))
+    lot_years = h.select(by, "ticker", "lot_date", "shares",
+                         F.explode(F.sequence(F.year("lot_date"), F.lit(end.year))).alias("year"))
+    received = (lot_years.join(paid, ["ticker", "year"])
+                .where(F.col("date") >= F.col("lot_date"))
+                .groupBy(by, "year").agg(F.sum(F.col("shares") * F.col("dividend_amount")).alias("_d")))
+    groups = lot_years.select(by, "year").distinct()
+    return (groups.join(received, [by, "year"], "left")
+            .select(by, F.col("year").cast("int").alias("year"),
+                    F.coalesce("_d", F.lit(0)).cast("decimal(31,2)").alias("dividends")))
 
 
 def quarterly_returns(daily: DataFrame) -> DataFrame:
@@ -108,10 +141,11 @@ def value_change(daily: DataFrame | None, month_end: DataFrame | None = None,
                       .alias("change_pct"))
 
 
-def dividend_yield(daily: DataFrame) -> DataFrame:
+def dividend_yield(daily: DataFrame | None, yearly: DataFrame | None = None,
+                   year_end: DataFrame | None = None) -> DataFrame:
     """Dividends received in the year over the year-end value, per portfolio."""
-    d = dividend_summary(daily).select("portfolio", "year", "dividends")
-    y = period_end_value(daily, "year")
+    d = yearly if yearly is not None else yearly_dividends(daily, "portfolio")
+    y = year_end if year_end is not None else period_end_value(daily, "year")
     j = d.join(y, ["portfolio", "year"])
     return j.select("portfolio", "year", "dividends", "year_end_value",
                     pct(F.col("dividends"), F.col("year_end_value"), scale=2).alias("yield_pct"))
@@ -315,11 +349,13 @@ def rolling_month_end_value_report(spark: SparkSession, tables_dir: str) -> Data
 
 
 def dividend_summary_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dividend_summary(_daily(spark, tables_dir), "portfolio")
+    t = Tables(spark, tables_dir)
+    return summarise_dividends(yearly_dividends_from_feeds(t.quotes, t.dividends, t.lots, "portfolio"), "portfolio")
 
 
 def ticker_dividend_summary_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dividend_summary(_daily(spark, tables_dir), "ticker")
+    t = Tables(spark, tables_dir)
+    return summarise_dividends(yearly_dividends_from_feeds(t.quotes, t.dividends, t.lots, "ticker"), "ticker")
 
 
 def quarterly_returns_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -333,7 +369,9 @@ def value_change_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dividend_yield_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dividend_yield(_daily(spark, tables_dir))
+    t = Tables(spark, tables_dir)
+    return dividend_yield(None, yearly_dividends_from_feeds(t.quotes, t.dividends, t.lots, "portfolio"),
+                          period_end_value_from_feeds(t.quotes, t.dividends, t.lots, "year"))
 
 
 def sector_allocation_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -50,3 +50,13 @@ def test_period_ends_from_feeds_equal_those_of_the_full_valuation(spark, request
     full = reports.period_end_value(valuation.daily_valuation(t.quotes, t.dividends, t.lots), grain)
     fast = reports.period_end_value_from_feeds(t.quotes, t.dividends, t.lots, grain)
     assert full.exceptAll(fast).count() == 0 and fast.exceptAll(full).count() == 0
+
+
+@pytest.mark.parametrize("by", ["portfolio", "ticker"])
+@pytest.mark.parametrize("folder", ["sf0001", "odd"])
+def test_dividends_from_feeds_equal_those_of_the_full_valuation(spark, request, folder, by):
+    from ledgerline.sources.tables import Tables
+    t = Tables(spark, request.getfixturevalue(folder))
+    full = reports.yearly_dividends(valuation.daily_valuation(t.quotes, t.dividends, t.lots), by)
+    fast = reports.yearly_dividends_from_feeds(t.quotes, t.dividends, t.lots, by)
+    assert full.exceptAll(fast).count() == 0 and fast.exceptAll(full).count() == 0
