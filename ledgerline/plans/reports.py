@@ -104,13 +104,40 @@ def yearly_dividends_from_feeds(quotes: DataFrame, dividends: DataFrame, lots: D
                     F.coalesce("_d", F.lit(0)).cast("decimal(31,2)").alias("dividends")))
 
 
-def quarterly_returns(daily: DataFrame) -> DataFrame:
-    """Return from each quarter's first valued day to the next quarter's, per portfolio."""
+def quarter_start_values(daily: DataFrame) -> DataFrame:
+    """Per portfolio and quarter, the summed value on the portfolio's first valued day of it."""
     d = daily.select("portfolio", "date", "portfolio_value",
                      F.year("date").cast("int").alias("year"), F.quarter("date").cast("int").alias("quarter"))
     first = rows_on_first_date(d, ["portfolio", "year", "quarter"])
-    q = (first.groupBy("portfolio", "year", "quarter")
-         .agg(F.sum("portfolio_value").cast("decimal(31,2)").alias("start_value")))
+    return (first.groupBy("portfolio", "year", "quarter")
+            .agg(F.sum("portfolio_value").cast("decimal(31,2)").alias("start_value")))
+
+
+def quarter_start_values_from_feeds(quotes: DataFrame, dividends: DataFrame, lots: DataFrame,
+                                    end: dt.date = END_DATE) -> DataFrame:
+    """``quarter_start_values`` of the daily valuation, valuing only each quarter's first valued day.
+
+    A portfolio's first valued day in a quarter is the earliest of its lots' first days there
+    (the quarter start, or the lot date for a lot bought within the quarter); every lot dated on or
+    before that day is valued. Lots are expanded to quarters, not days.
+    """
+    h = holdings(lots).where(F.col("lot_date") <= F.lit(end)).withColumnRenamed("portfolio_name", "portfolio")
+    filled = filled_daily_closes(merge_price_feed(quotes, dividends), holdings(lots), end)
+    quarters = F.sequence(F.trunc("lot_date", "quarter"), F.trunc(F.lit(end), "quarter"), F.expr("INTERVAL 3 MONTHS"))
+    lot_q = h.select("portfolio", "ticker", "lot_date", "shares", F.explode(quarters).alias("q_start"))
+    lot_q = lot_q.withColumn("_first", F.greatest("lot_date", "q_start"))
+    firsts = lot_q.groupBy("portfolio", "q_start").agg(F.min("_first").alias("date"))
+    held = (lot_q.join(firsts, ["portfolio", "q_start"]).where(F.col("lot_date") <= F.col("date"))
+            .join(filled.select("ticker", "date", "closing_price"), ["ticker", "date"], "left"))
+    return (held.groupBy("portfolio", F.year("q_start").cast("int").alias("year"),
+                         F.quarter("q_start").cast("int").alias("quarter"))
+            .agg(F.sum((F.col("shares") * F.col("closing_price")).cast("decimal(21,2)")).cast("decimal(31,2)")
+                 .alias("start_value")))
+
+
+def quarterly_returns(daily: DataFrame | None, starts: DataFrame | None = None) -> DataFrame:
+    """Return from each quarter's first valued day to the next quarter's, per portfolio."""
+    q = starts if starts is not None else quarter_start_values(daily)
     w = Window.partitionBy("portfolio").orderBy("year", "quarter")
     q = q.withColumn("end_value", F.lead("start_value").over(w))
     return q.select(
@@ -359,7 +386,8 @@ def ticker_dividend_summary_report(spark: SparkSession, tables_dir: str) -> Data
 
 
 def quarterly_returns_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quarterly_returns(_daily(spark, tables_dir))
+    t = Tables(spark, tables_dir)
+    return quarterly_returns(None, quarter_start_values_from_feeds(t.quotes, t.dividends, t.lots))
 
 
 def value_change_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -60,3 +60,12 @@ def test_dividends_from_feeds_equal_those_of_the_full_valuation(spark, request,
     full = reports.yearly_dividends(valuation.daily_valuation(t.quotes, t.dividends, t.lots), by)
     fast = reports.yearly_dividends_from_feeds(t.quotes, t.dividends, t.lots, by)
     assert full.exceptAll(fast).count() == 0 and fast.exceptAll(full).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0001", "odd"])
+def test_quarter_starts_from_feeds_equal_those_of_the_full_valuation(spark, request, folder):
+    from ledgerline.sources.tables import Tables
+    t = Tables(spark, request.getfixturevalue(folder))
+    full = reports.quarter_start_values(valuation.daily_valuation(t.quotes, t.dividends, t.lots))
+    fast = reports.quarter_start_values_from_feeds(t.quotes, t.dividends, t.lots)
+    assert full.exceptAll(fast).count() == 0 and fast.exceptAll(full).count() == 0
