@@ -18,7 +18,7 @@ from ledgerline.operators.recurrence import iterate_states
 from ledgerline.operators.relational import rows_on_first_date, rows_on_last_date, top_rank
 from ledgerline.plans.holdings import holdings
 from ledgerline.plans.prices import merge_price_feed
-from ledgerline.plans.valuation import END_DATE, daily_valuation, filled_daily_closes
+from ledgerline.plans.valuation import END_DATE, daily_valuation, filled_daily_closes, valuation_on_day
 from ledgerline.sources.tables import Tables
 
 
@@ -403,11 +403,13 @@ def dividend_yield_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sector_allocation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sector_allocation(_daily(spark, tables_dir), Tables(spark, tables_dir).securities)
+    t = Tables(spark, tables_dir)
+    return sector_allocation(valuation_on_day(t.quotes, t.dividends, t.lots, END_DATE), t.securities)
 
 
 def largest_positions_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return largest_positions(_daily(spark, tables_dir))
+    t = Tables(spark, tables_dir)
+    return largest_positions(valuation_on_day(t.quotes, t.dividends, t.lots, END_DATE))
 
 
 def portfolio_daily_totals_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -71,6 +71,26 @@ def daily_valuation(quotes: DataFrame, dividends: DataFrame, lots: DataFrame,
     return value_lots(filled_daily_closes(prices, h, end), h, end)
 
 
+def valuation_on_day(quotes: DataFrame, dividends: DataFrame, lots: DataFrame, day: dt.date,
+                     end: dt.date = END_DATE) -> DataFrame:
+    """The daily valuation rows of one day: every lot dated on or before it, valued that day.
+
+    Closes are filled over each ticker's whole spine as in the full valuation; lots are not
+    expanded to days at all.
+    """
+    h = holdings(lots)
+    filled = filled_daily_closes(merge_price_feed(quotes, dividends), h, end).where(F.col("date") == F.lit(day))
+    lots_then = h.where(F.col("lot_date") <= F.lit(day)).withColumn("date", F.lit(day))
+    joined = lots_then.join(filled.select("ticker", "date", "closing_price", "dividend_amount"),
+                            ["ticker", "date"], "left")
+    return joined.select(
+        "date", "ticker", "lot_date", "shares", "closing_price",
+        (F.col("shares") * F.col("closing_price")).cast("decimal(21,2)").alias("portfolio_value"),
+        F.coalesce(F.col("shares") * F.col("dividend_amount"), F.lit(0)).cast("decimal(21,2)")
+         .alias("received_dividends"),
+        "name", F.col("portfolio_name").alias("portfolio"))
+
+
 def lot_entry_price(prices: DataFrame, lots: DataFrame) -> DataFrame:
     """The latest non-NULL close on or before each lot's date, and the lot's cost at that price.
 

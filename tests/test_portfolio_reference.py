@@ -1,5 +1,7 @@
 """Each portfolio job against its independent reference SQL at two scales and over odd rows."""
 
+import datetime as dt
+
 import pytest
 
 from ledgerline.plans import holdings, portfolio_sql as S, prices, reports, valuation
@@ -69,3 +71,12 @@ def test_quarter_starts_from_feeds_equal_those_of_the_full_valuation(spark, requ
     full = reports.quarter_start_values(valuation.daily_valuation(t.quotes, t.dividends, t.lots))
     fast = reports.quarter_start_values_from_feeds(t.quotes, t.dividends, t.lots)
     assert full.exceptAll(fast).count() == 0 and fast.exceptAll(full).count() == 0
+
+
+@pytest.mark.parametrize("day", [dt.date(2024, 12, 31), dt.date(2021, 2, 28), dt.date(2018, 6, 1)])
+def test_one_day_valuation_equals_that_day_of_the_full_valuation(spark, odd, day):
+    from ledgerline.sources.tables import Tables
+    t = Tables(spark, odd)
+    full = valuation.daily_valuation(t.quotes, t.dividends, t.lots).where(f"date = DATE'{day.isoformat()}'")
+    one = valuation.valuation_on_day(t.quotes, t.dividends, t.lots, day)
+    assert full.exceptAll(one).count() == 0 and one.exceptAll(full).count() == 0
