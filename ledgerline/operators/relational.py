@@ -36,3 +36,36 @@ def rows_on_last_date(df: DataFrame, keys: Sequence[str], date_col: str = "date"
 def rows_on_first_date(df: DataFrame, keys: Sequence[str], date_col: str = "date") -> DataFrame:
     """All rows of each group dated on the group's earliest date."""
     return top_rank(df, keys, [F.col(date_col).asc()], 1)
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
+    """``df`` marked for broadcast when it holds at most ``max_rows`` rows, else unchanged.
+
+    The size is checked with a bounded count (at most ``max_rows + 1`` rows are read), so a
+    reference table that grows past the bound falls back to a shuffle join instead of filling
+    every executor's memory.
+    """
+    small = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if small else df
+
+
+
+def number_in_file_order(df: DataFrame, name: str = "seq") -> DataFrame:
+    """Consecutive numbers 1, 2, ... in file order, for a DataFrame fresh from a file scan.
+
+    Each row is tagged with its file, the byte offset of its split and its scan position
+    (``monotonically_increasing_id``). A split's rows sit side by side in one scan partition, so a
+    row's place inside its split is its position less the split's first position. A table with one
+    row per split holds each split's row count; a running sum over it in (file, offset) order gives
+    every split's first number. Nothing is sorted or gathered beyond that per-split table, and the
+    numbers are the same when a task is run again.
+    """
+    cols = df.columns
+    tagged = df.select(*cols, F.input_file_name().alias("_file"),
+                       F.input_file_block_start().alias("_block"),
+                       F.monotonically_increasing_id().alias("_pos"))
+    splits = tagged.groupBy("_file", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
+    starts = splits.select("_file", "_block", "_first",
+                           (F.sum("_n").over(Window.orderBy("_file", "_block")) - F.col("_n")).alias("_start"))
+    out = tagged.join(starts, ["_file", "_block"])
+    return out.select((F.col("_start") + F.col("_pos") - F.col("_first") + 1).alias(name), *cols)

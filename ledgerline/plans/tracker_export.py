@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.dates import display_time, iso_instant
 from ledgerline.functions.text import clean_text, json_field_list, json_field_text
 from ledgerline.operators.hierarchy import cut_lineage, levels
-from ledgerline.operators.relational import latest_per_key
+from ledgerline.operators.relational import broadcast_if_small, latest_per_key
 from ledgerline.operators.streaks import label_global_streaks
 from ledgerline.operators.timeseries import day_spine
 from ledgerline.sources.tables import Tables
@@ -112,8 +112,8 @@ def last_journal(issues: DataFrame) -> DataFrame:
 
 
 def _status_names(statuses: DataFrame) -> DataFrame:
-    # tracker_statuses is a small reference table (one row per configured status), safe to broadcast.
-    return F.broadcast(statuses.select(F.col("id").cast("string").alias("_sid"), F.col("name").alias("_sname")))
+    # One row per configured status: broadcast while it stays under the size bound.
+    return broadcast_if_small(statuses.select(F.col("id").cast("string").alias("_sid"), F.col("name").alias("_sname")))
 
 
 def _status_text(raw: str, statuses: DataFrame, df: DataFrame, out: str) -> DataFrame:
@@ -291,7 +291,7 @@ def issue_report(issues: DataFrame, fields: DataFrame, mode: str = "full",
     mapping = enum_mapping(fields)
     values = custom_field_map(issues)
     items = values.select("id", "field_name", F.posexplode_outer(F.split("field_value", ", ")).alias("p", "value"))
-    labelled = (items.join(F.broadcast(mapping), ["field_name", "value"], "left")
+    labelled = (items.join(broadcast_if_small(mapping), ["field_name", "value"], "left")
                 .select("id", "field_name", "p", F.coalesce("label", "value").alias("text")))
     joined = (labelled.groupBy("id", "field_name")
               .agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("p", "text"))), lambda s: s["text"]),

@@ -151,3 +151,27 @@ def test_date_dimension_neighbours_and_clamp(spark):
     assert rows[-2].next_day == dt.date(2024, 1, 1) and rows[-2].day_after_next is None
     assert rows[-2].day_after_next_clamped == dt.date(2024, 1, 1)
     assert rows[0].day_after_next == rows[0].day_after_next_clamped == dt.date(2023, 1, 3)
+
+
+def test_file_order_numbers_span_splits_and_files(spark, scratch):
+    import os
+    from ledgerline.operators.relational import number_in_file_order
+    folder = os.path.join(scratch, "numbered")
+    os.makedirs(folder)
+    # Two text files, the first large enough to be cut into several scan splits.
+    expected = []
+    for name, count in [("a.txt", 20000), ("b.txt", 7)]:
+        lines = [f"{name}-{i:06d}" for i in range(count)]
+        expected += lines
+        with open(os.path.join(folder, name), "w") as f:
+            f.write("\n".join(lines) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
+    try:
+        raw = spark.read.text(folder)
+        assert raw.rdd.getNumPartitions() > 2
+        rows = number_in_file_order(raw, "seq").orderBy("seq").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert [r.seq for r in rows] == list(range(1, len(expected) + 1))
+    assert [r.value for r in rows] == expected
