@@ -269,3 +269,24 @@ cal AS (
          date_trunc('quarter', {END}), INTERVAL 3 MONTH)) AS DATE) FROM p)
 SELECT cal.portfolio, cal.period_group, cal.start_date, t.value
 FROM cal LEFT JOIN t ON t.portfolio = cal.portfolio AND t.date = cal.start_date"""
+
+SECTOR_VALUE_HISTORY_SQL = f"""{WITH_DAILY},
+m_ranked AS (SELECT *, rank() OVER (PARTITION BY portfolio, ticker, year(date), month(date) ORDER BY date DESC) AS rk
+             FROM daily),
+s AS (
+  SELECT d.portfolio, CAST(year(d.date) AS INTEGER) AS year, CAST(month(d.date) AS INTEGER) AS month,
+         coalesce(sec.sector, 'Unknown') AS sector, CAST(coalesce(sum(d.portfolio_value), 0) AS DECIMAL(31,2)) AS value
+  FROM m_ranked d LEFT JOIN securities sec ON sec.ticker = d.ticker
+  WHERE d.rk = 1 GROUP BY 1, 2, 3, 4),
+t AS (SELECT *, sum(value) OVER (PARTITION BY portfolio, year, month) AS total FROM s)
+SELECT portfolio, year, month, sector, value, {pct_sql('value', 'total', scale=2)} AS share_pct FROM t"""
+
+TICKER_CONTRIBUTION_SQL = f"""{WITH_DAILY},
+y_ranked AS (SELECT *, rank() OVER (PARTITION BY portfolio, ticker, year(date) ORDER BY date DESC) AS rk FROM daily),
+v AS (SELECT portfolio, ticker, CAST(year(date) AS INTEGER) AS year, CAST(sum(portfolio_value) AS DECIMAL(31,2)) AS value
+      FROM y_ranked WHERE rk = 1 GROUP BY 1, 2, 3),
+p AS (SELECT *, lag(value) OVER (PARTITION BY portfolio, ticker ORDER BY year) AS previous_value FROM v),
+c AS (SELECT *, CAST(value - coalesce(previous_value, 0) AS DECIMAL(32,2)) AS change FROM p),
+t AS (SELECT *, sum(change) OVER (PARTITION BY portfolio, year) AS total FROM c)
+SELECT portfolio, year, ticker, value, previous_value, change, {pct_sql('change', 'total', scale=2)} AS share_pct
+FROM t"""

@@ -320,15 +320,15 @@ def period_start_values(daily: DataFrame, as_of: dt.date = END_DATE) -> DataFram
         "portfolio", "period_group", "start_date", "value")
 
 
-def period_end_value_from_feeds(quotes: DataFrame, dividends: DataFrame, lots: DataFrame, grain: str = "year",
-                                end: dt.date = END_DATE) -> DataFrame:
-    """``period_end_value`` of the daily valuation, valuing only the period-end days.
+def period_end_lot_values(quotes: DataFrame, dividends: DataFrame, lots: DataFrame, grain: str = "year",
+                          end: dt.date = END_DATE) -> DataFrame:
+    """Each lot's value on the last valued day of every period it is held, from the feeds.
 
     Every lot has a valuation row on every day from its lot date to ``end``, so the last valued day
     of a (portfolio, ticker, period) is the period's last day, or ``end`` in the final period, and
     every lot dated on or before it counts. Closes are still filled forward over every day of each
     ticker's spine, but lots are expanded only to their period ends: lots × periods rows instead of
-    lots × days, with the same result.
+    lots × days. Returns ``portfolio, ticker, date, portfolio_value``.
     """
     if grain not in ("year", "month"):
         raise ValueError(f"grain must be 'year' or 'month', not {grain!r}")
@@ -346,15 +346,68 @@ def period_end_value_from_feeds(quotes: DataFrame, dividends: DataFrame, lots: D
     closes = filled.where(is_end | (F.col("date") == stop)).select("ticker", "date", "closing_price")
     lot_ends = (h.where(F.col("lot_date") <= stop)
                 .select("ticker", "shares", F.col("portfolio_name").alias("portfolio"), F.explode(ends).alias("date")))
-    valued = lot_ends.join(closes, ["ticker", "date"], "left").select(
-        "portfolio", "date", (F.col("shares") * F.col("closing_price")).cast("decimal(21,2)").alias("portfolio_value"))
-    periods = {"year": F.year("date")} if grain == "year" else {"year": F.year("date"), "month": F.month("date")}
+    return lot_ends.join(closes, ["ticker", "date"], "left").select(
+        "portfolio", "ticker", "date",
+        (F.col("shares") * F.col("closing_price")).cast("decimal(21,2)").alias("portfolio_value"))
+
+
+def _period_cols(grain: str) -> dict[str, F.Column]:
+    return {"year": F.year("date")} if grain == "year" else {"year": F.year("date"), "month": F.month("date")}
+
+
+def period_end_value_from_feeds(quotes: DataFrame, dividends: DataFrame, lots: DataFrame, grain: str = "year",
+                                end: dt.date = END_DATE) -> DataFrame:
+    """``period_end_value`` of the daily valuation, valuing only the period-end days."""
+    valued = period_end_lot_values(quotes, dividends, lots, grain, end)
+    periods = _period_cols(grain)
     name = f"{grain}_end_value"
     return (valued.groupBy("portfolio", *[c.alias(n) for n, c in periods.items()])
             .agg(F.sum("portfolio_value").cast("decimal(31,2)").alias(name))
             .select("portfolio", *[F.col(n).cast("int").alias(n) for n in periods], name))
 
 
+def sector_value_history(month_end_lots: DataFrame, securities: DataFrame) -> DataFrame:
+    """Value and share of each sector per portfolio at every month end (``sector_allocation`` over time).
+
+    ``month_end_lots`` holds lot values on the last valued day of each month (as from
+    ``period_end_lot_values(..., "month")``); tickers without a sector count as 'Unknown'. Lot
+    values are summed to (portfolio, month, ticker) before the sector join, so the join sees one
+    row per ticker and month, and the month totals come from a grouped sum joined back.
+    """
+    per_ticker = (month_end_lots.groupBy("portfolio", F.year("date").alias("year"), F.month("date").alias("month"),
+                                         "ticker")
+                  .agg(F.sum("portfolio_value").alias("value")))
+    sectors = securities.select("ticker", "sector")
+    j = per_ticker.join(sectors, "ticker", "left").withColumn("sector", F.coalesce("sector", F.lit("Unknown")))
+    s = (j.groupBy("portfolio", "year", "month", "sector")
+         .agg(F.coalesce(F.sum("value"), F.lit(0)).cast("decimal(31,2)").alias("value")))
+    totals = s.groupBy("portfolio", "year", "month").agg(F.sum("value").alias("_total"))
+    return s.join(totals, ["portfolio", "year", "month"]).select(
+        "portfolio", F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month"),
+        "sector", "value", pct(F.col("value"), F.col("_total"), scale=2).alias("share_pct"))
+
+
+def ticker_contribution(year_end_lots: DataFrame) -> DataFrame:
+    """Each ticker's part in its portfolio's value change from one year end to the next.
+
+    ``value`` is the ticker's year-end value (its lots on the last valued day of the year) and
+    ``previous_value`` that of the ticker's preceding year-end row, NULL in the first year it is
+    held. ``change`` counts a ticker not held at the preceding year end from zero, so the changes
+    of a portfolio's tickers add up to the change of its year-end value; ``share_pct`` is the
+    ticker's change over that sum.
+    """
+    per_ticker = (year_end_lots.groupBy("portfolio", "ticker", F.year("date").alias("year"))
+                  .agg(F.sum("portfolio_value").cast("decimal(31,2)").alias("value")))
+    w = Window.partitionBy("portfolio", "ticker").orderBy("year")
+    with_prev = per_ticker.withColumn("previous_value", F.lag("value").over(w))
+    change = (F.col("value") - F.coalesce(F.col("previous_value"), F.lit(0))).cast("decimal(32,2)")
+    changes = with_prev.withColumn("change", change)
+    totals = changes.groupBy("portfolio", "year").agg(F.sum("change").alias("_total"))
+    return changes.join(totals, ["portfolio", "year"]).select(
+        "portfolio", F.col("year").cast("int").alias("year"), "ticker", "value", "previous_value", "change",
+        pct(F.col("change"), F.col("_total"), scale=2).alias("share_pct"))
+
+
 def _daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return daily_valuation(t.quotes, t.dividends, t.lots)
@@ -443,3 +496,13 @@ def value_projection_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def period_start_values_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return period_start_values(_daily(spark, tables_dir))
+
+
+def sector_value_history_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return sector_value_history(period_end_lot_values(t.quotes, t.dividends, t.lots, "month"), t.securities)
+
+
+def ticker_contribution_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return ticker_contribution(period_end_lot_values(t.quotes, t.dividends, t.lots, "year"))

@@ -34,6 +34,8 @@ CASES = [
     (reports.security_coverage_report, S.SECURITY_COVERAGE_SQL),
     (reports.lot_holding_age_report, S.LOT_HOLDING_AGE_SQL),
     (reports.period_start_values_report, S.PERIOD_START_VALUES_SQL),
+    (reports.sector_value_history_report, S.SECTOR_VALUE_HISTORY_SQL),
+    (reports.ticker_contribution_report, S.TICKER_CONTRIBUTION_SQL),
 ]
 
 
@@ -80,3 +82,18 @@ def test_one_day_valuation_equals_that_day_of_the_full_valuation(spark, odd, day
     full = valuation.daily_valuation(t.quotes, t.dividends, t.lots).where(f"date = DATE'{day.isoformat()}'")
     one = valuation.valuation_on_day(t.quotes, t.dividends, t.lots, day)
     assert full.exceptAll(one).count() == 0 and one.exceptAll(full).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0001", "odd"])
+def test_ticker_changes_add_up_to_the_year_end_change(spark, request, folder):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    from ledgerline.sources.tables import Tables
+    t = Tables(spark, request.getfixturevalue(folder))
+    contrib = reports.ticker_contribution(reports.period_end_lot_values(t.quotes, t.dividends, t.lots, "year"))
+    summed = contrib.groupBy("portfolio", "year").agg(F.sum("change").alias("summed"))
+    year_end = reports.period_end_value_from_feeds(t.quotes, t.dividends, t.lots, "year")
+    w = Window.partitionBy("portfolio").orderBy("year")
+    change = year_end.withColumn("expected", F.col("year_end_value") - F.lag("year_end_value").over(w))
+    rows = summed.join(change, ["portfolio", "year"]).where(F.col("expected").isNotNull()).collect()
+    assert rows and all(r.summed == r.expected for r in rows)
