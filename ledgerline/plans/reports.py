@@ -372,7 +372,7 @@ def sector_value_history(month_end_lots: DataFrame, securities: DataFrame) -> Da
     ``month_end_lots`` holds lot values on the last valued day of each month (as from
     ``period_end_lot_values(..., "month")``); tickers without a sector count as 'Unknown'. Lot
     values are summed to (portfolio, month, ticker) before the sector join, so the join sees one
-    row per ticker and month, and the month totals come from a grouped sum joined back.
+    row per ticker and month; a month's total is a window over its sector rows (one per sector).
     """
     per_ticker = (month_end_lots.groupBy("portfolio", F.year("date").alias("year"), F.month("date").alias("month"),
                                          "ticker")
@@ -381,10 +381,10 @@ def sector_value_history(month_end_lots: DataFrame, securities: DataFrame) -> Da
     j = per_ticker.join(sectors, "ticker", "left").withColumn("sector", F.coalesce("sector", F.lit("Unknown")))
     s = (j.groupBy("portfolio", "year", "month", "sector")
          .agg(F.coalesce(F.sum("value"), F.lit(0)).cast("decimal(31,2)").alias("value")))
-    totals = s.groupBy("portfolio", "year", "month").agg(F.sum("value").alias("_total"))
-    return s.join(totals, ["portfolio", "year", "month"]).select(
+    total = F.sum("value").over(Window.partitionBy("portfolio", "year", "month"))
+    return s.select(
         "portfolio", F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month"),
-        "sector", "value", pct(F.col("value"), F.col("_total"), scale=2).alias("share_pct"))
+        "sector", "value", pct(F.col("value"), total, scale=2).alias("share_pct"))
 
 
 def ticker_contribution(year_end_lots: DataFrame) -> DataFrame:
@@ -394,7 +394,8 @@ def ticker_contribution(year_end_lots: DataFrame) -> DataFrame:
     ``previous_value`` that of the ticker's preceding year-end row, NULL in the first year it is
     held. ``change`` counts a ticker not held at the preceding year end from zero, so the changes
     of a portfolio's tickers add up to the change of its year-end value; ``share_pct`` is the
-    ticker's change over that sum.
+    ticker's change over that sum. Both windows run over the per-ticker year-end rows, so a window
+    partition holds at most a portfolio's years of one ticker, or its tickers in one year.
     """
     per_ticker = (year_end_lots.groupBy("portfolio", "ticker", F.year("date").alias("year"))
                   .agg(F.sum("portfolio_value").cast("decimal(31,2)").alias("value")))
@@ -402,10 +403,10 @@ def ticker_contribution(year_end_lots: DataFrame) -> DataFrame:
     with_prev = per_ticker.withColumn("previous_value", F.lag("value").over(w))
     change = (F.col("value") - F.coalesce(F.col("previous_value"), F.lit(0))).cast("decimal(32,2)")
     changes = with_prev.withColumn("change", change)
-    totals = changes.groupBy("portfolio", "year").agg(F.sum("change").alias("_total"))
-    return changes.join(totals, ["portfolio", "year"]).select(
+    total = F.sum("change").over(Window.partitionBy("portfolio", "year"))
+    return changes.select(
         "portfolio", F.col("year").cast("int").alias("year"), "ticker", "value", "previous_value", "change",
-        pct(F.col("change"), F.col("_total"), scale=2).alias("share_pct"))
+        pct(F.col("change"), total, scale=2).alias("share_pct"))
 
 
 def _daily(spark: SparkSession, tables_dir: str) -> DataFrame:
