@@ -175,3 +175,13 @@ def test_file_order_numbers_span_splits_and_files(spark, scratch):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert [r.seq for r in rows] == list(range(1, len(expected) + 1))
     assert [r.value for r in rows] == expected
+
+
+def test_broadcast_only_under_the_row_bound(spark):
+    from ledgerline.operators.relational import broadcast_if_small
+    df = spark.range(10)
+    assert broadcast_if_small(df, max_rows=5) is df
+    hinted = broadcast_if_small(df, max_rows=10)
+    assert hinted is not df
+    assert "broadcast" in hinted._jdf.queryExecution().analyzed().toString().lower()
+    assert sorted(r.id for r in hinted.collect()) == list(range(10))
