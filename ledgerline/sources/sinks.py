@@ -49,6 +49,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under ``path`` (empty when it does not exist)."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
+
+
 def swap_in(spark: SparkSession, staged: str, target: str) -> str | None:
     """Move a fully written ``staged`` folder to ``target``; an existing target is kept beside it.
 

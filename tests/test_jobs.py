@@ -96,6 +96,35 @@ def test_price_stream_keeps_latest_delivery_across_a_restart(spark, scratch):
     assert again == got
 
 
+def test_compacted_closes_match_the_full_log(spark, scratch):
+    d = dt.date(2024, 1, 2)
+    t0 = dt.datetime(2024, 1, 2, 21, 0)
+    landing, table, ckpt, snaps = (os.path.join(scratch, n) for n in ("landing", "table", "ckpt", "snaps"))
+    _quotes(spark, [("AA", d, 11.0, t0 + dt.timedelta(days=2)), ("AA", d, 10.0, t0), ("BB", d, None, t0),
+                    (None, d, 3.0, t0)]).write.parquet(landing)
+    latest.price_stream(spark, landing, table, ckpt).awaitTermination()
+    first = latest.compact_closes(spark, table, snaps)
+    assert first is not None
+    # Compacting again with no new batch writes nothing new.
+    assert latest.compact_closes(spark, table, snaps) == first
+    assert len(os.listdir(snaps)) == 1
+    # A snapshot folder whose write never finished (no _SUCCESS) must be ignored.
+    os.makedirs(os.path.join(snaps, "upto-999-unfinished"))
+    _quotes(spark, [("AA", d, 9.0, t0 - dt.timedelta(hours=1)), ("BB", d, 5.0, t0 + dt.timedelta(hours=1)),
+                    ("CC", d, 7.0, t0)]).write.mode("append").parquet(landing)
+    latest.price_stream(spark, landing, table, ckpt).awaitTermination()
+    full = latest.current_closes(spark, table)
+    with_snapshot = latest.current_closes(spark, table, snaps)
+    assert _same(with_snapshot, full)
+    plan = with_snapshot._jdf.queryExecution().executedPlan().toString()
+    assert "batch_id" in plan and f"> {first}" in plan
+    second = latest.compact_closes(spark, table, snaps)
+    assert second > first
+    assert _same(latest.current_closes(spark, table, snaps), full)
+    got = {r.ticker: (r.close, r.deliveries) for r in full.collect()}
+    assert got == {"AA": (11.0, 3), "BB": (5.0, 2), "CC": (7.0, 1), None: (3.0, 1)}
+
+
 def test_issue_table_loads_from_json_pages(spark, sf0001, scratch):
     src = os.path.join(sf0001, "tracker_issues.parquet")
     pages = os.path.join(scratch, "pages")
