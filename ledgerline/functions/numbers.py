@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 def money(c: Column | str, precision: int = 10) -> Column:
     """A feed double as cents: read through its shortest decimal text, then half away from zero."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.round(c.cast("decimal(24,8)"), 2).cast(f"decimal({precision},2)")
+    return F.round(c, 2).cast(f"decimal({precision},2)")
 
 
 def _unscaled(c: Column, scale: int) -> Column:

@@ -1,59 +1,24 @@
-"""Calendars anchored on a date per row: period starts for trend views and a day dimension."""
+"""Calendars anchored on a date per row."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Period groups of a trend view: (tag, unit the start is truncated to, look-back, step).
-PERIOD_GROUPS = (
-    ("D", "day", "INTERVAL 12 DAYS", "INTERVAL 1 DAY"),
-    ("W", "week", "INTERVAL 84 DAYS", "INTERVAL 7 DAYS"),
-    ("M", "month", "INTERVAL 2 YEARS", "INTERVAL 1 MONTH"),
-    ("Q", "quarter", "INTERVAL 3 YEARS", "INTERVAL 3 MONTHS"),
-)
 
+def period_starts(anchors: DataFrame, as_of: str, periods: Mapping[str, int], keys: Sequence[str] = ()) -> DataFrame:
+    """The first days of the latest periods before or on each anchor date.
 
-def period_calendar(anchors: DataFrame, as_of: str, keys: Sequence[str] = ()) -> DataFrame:
-    """Period starts before each anchor date, tagged D, W, M and Q.
-
-    Days: the last 12 days and the anchor day. Weeks (Monday starts): back 84 days. Months: back
-    two years. Quarters: back three years. Each group runs from the truncated look-back date to the
-    truncated anchor, both inclusive: 13 + 13 + 25 + 13 = 64 rows per anchor.
+    ``periods`` says how many starts are wanted per unit, for example ``{"month": 12, "year": 3}``; units
+    are those of ``date_trunc`` that have an interval. Returned are ``keys``, ``period`` and ``start_date``.
     """
-    parts = []
-    for tag, unit, back, step in PERIOD_GROUPS:
-        first = F.date_trunc(unit, F.col(as_of) - F.expr(back)).cast("date")
-        last = F.date_trunc(unit, F.col(as_of)).cast("date")
-        parts.append(anchors.select(*keys, F.lit(tag).alias("period_group"),
-                                    F.explode(F.sequence(first, last, F.expr(step))).alias("start_date")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def date_dimension(anchors: DataFrame, as_of: str, keys: Sequence[str] = ()) -> DataFrame:
-    """Every day from 1 January of the year before the anchor to 1 January of the anchor's year.
-
-    Per key: ``total_days`` in the range, ``next_day`` and ``day_after_next`` (NULL past the end)
-    and ``day_after_next_clamped`` (the last day of the range instead of NULL).
-    """
-    first = F.trunc(F.add_months(F.col(as_of), -12), "year")
-    last = F.trunc(F.col(as_of), "year")
-    days = anchors.select(*keys, F.explode(F.sequence(first, last)).alias("date"))
-    w = Window.partitionBy(*keys).orderBy("date")
-    return days.select(*keys, "date",
-                       F.count(F.lit(1)).over(Window.partitionBy(*keys)).alias("total_days"),
-                       F.lead("date", 1).over(w).alias("next_day"),
-                       F.lead("date", 2).over(w).alias("day_after_next"),
-                       F.last("date").over(w.rowsBetween(Window.currentRow, 2)).alias("day_after_next_clamped"))
-
-
-def period_lookup(calendar: DataFrame, values: DataFrame, keys: Sequence[str], date_col: str = "date",
-                  value_cols: Sequence[str] = ()) -> DataFrame:
-    """Attach the values dated on each period start (NULL when that day has none)."""
-    v = values.select(*keys, F.col(date_col).alias("start_date"), *value_cols)
-    return calendar.join(v, [*keys, "start_date"], "left")
+    def starts(unit: str, count: int):
+        latest = F.date_trunc(unit, F.col(as_of)).cast("date")
+        back = {"quarter": ("month", 3)}.get(unit, (unit, 1))
+        return F.transform(F.sequence(F.lit(0), F.lit(count - 1)), lambda k: F.struct(
+            F.lit(unit).alias("period"),
+            F.date_trunc(unit, F.timestamp_add(back[0].upper(), -k * back[1], latest)).cast("date").alias("start_date")))
+
+    return anchors.select(*keys, F.inline(F.concat(*[starts(unit, count) for unit, count in periods.items()])))

@@ -38,18 +38,6 @@ def rows_on_first_date(df: DataFrame, keys: Sequence[str], date_col: str = "date
     return top_rank(df, keys, [F.col(date_col).asc()], 1)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """``df`` marked for broadcast when it holds at most ``max_rows`` rows, else unchanged.
-
-    The size is checked with a bounded count (at most ``max_rows + 1`` rows are read), so a
-    reference table that grows past the bound falls back to a shuffle join instead of filling
-    every executor's memory.
-    """
-    small = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if small else df
-
-
-
 def number_in_file_order(df: DataFrame, name: str = "seq") -> DataFrame:
     """Consecutive numbers 1, 2, ... in file order, for a DataFrame fresh from a file scan.
 

@@ -9,6 +9,7 @@ where it left off without losing or repeating rows.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,8 @@ from ledgerline.plans import finance, holdings as holdings_plan, prices as price
 from ledgerline.plans.valuation import END_DATE, VALUATION_COLUMNS, filled_daily_closes, value_lots
 from ledgerline.session import job_folder, prepare
 from ledgerline.sources import schemas
-from ledgerline.sources.sinks import is_done, mark_done, path_exists, write_csv_atomically, write_table
+from ledgerline.sources.sinks import (is_done, mark_done, path_exists, publish, published, read_csv_version,
+                                      write_csv_version, write_table)
 from ledgerline.sources.tables import Tables
 
 
@@ -49,8 +51,8 @@ def load_holdings_job(spark: SparkSession, tables_dir: str, out_dir: str) -> Dat
 
 
 def write_valuation(valuation: DataFrame, path: str) -> None:
-    """Write the daily valuation partitioned by year; only the years being written are replaced."""
-    write_table(valuation.withColumn("year", F.year("date")), path, partition_by=["year"], dynamic=True)
+    """Write the whole daily valuation, partitioned by year, in place of the earlier one."""
+    write_table(valuation.withColumn("year", F.year("date")), path, partition_by=["year"])
 
 
 def read_valuation(spark: SparkSession, path: str) -> DataFrame:
@@ -66,84 +68,96 @@ def daily_valuation_job(spark: SparkSession, tables_dir: str, out_dir: str,
     return read_valuation(spark, f"{out_dir}/daily_valuation")
 
 
+def _first_change(before: DataFrame, now: DataFrame, day: str) -> dt.date | None:
+    """The earliest ``day`` of any row that was added, withdrawn or corrected."""
+    return before.exceptAll(now).union(now.exceptAll(before)).agg(F.min(day)).first()[0]
+
+
 def daily_valuation_incremental(spark: SparkSession, tables_dir: str, out_dir: str, batch_days: int = 366,
                                 end: dt.date = END_DATE, max_batches: int | None = None) -> DataFrame:
-    """Extend the stored valuation one day batch at a time and resume after a stop.
+    """Extend the stored valuation up to ``end``, one batch of days at a time, and resume after a stop.
 
-    Batches are fixed day ranges counted from the first lot date. Each batch is written to its own
-    partition (``batch`` = its first day) by dynamic overwrite, then recorded as completed; a batch
-    that was written but not recorded is simply rewritten, so no day is ever stored twice. The
-    forward fill is computed over the whole spine, so a batch's first days carry closes from
-    earlier batches. ``max_batches`` stops the run early, as a stop would.
+    The job continues on the day after the last completed one. It keeps the prices and holdings of its
+    last run: where lots or prices were added, withdrawn or corrected since, every batch from the first
+    such day on is valued again. Each batch is written to a folder of its own and published together
+    with the list of those still valid, so no day is ever missing, stale or stored twice.
+    ``max_batches`` stops the run early, as a stop would.
     """
-    prices = merge_price_feed_job(spark, tables_dir, out_dir)
-    hold = load_holdings_job(spark, tables_dir, out_dir)
     table = f"{out_dir}/daily_valuation_incremental"
-    progress = f"{out_dir}/daily_valuation_progress"
+    state = json.loads(published(spark, table) or '{"inputs": null, "batches": []}')
+    t = Tables(spark, tables_dir)
+    inputs = f"inputs-{uuid.uuid4().hex[:12]}"
+    write_table(prices_plan.merge_price_feed(t.quotes, t.dividends), f"{table}/{inputs}/prices")
+    write_table(holdings_plan.holdings(t.lots), f"{table}/{inputs}/holdings")
+
+    def kept(version: str, name: str, schema: str) -> DataFrame:
+        return spark.read.schema(schema).parquet(f"{table}/{version}/{name}")
+
+    prices, hold = kept(inputs, "prices", PRICES_SCHEMA), kept(inputs, "holdings", schemas.LOTS)
+    batches = state["batches"]
+    if state["inputs"]:
+        changes = [_first_change(kept(state["inputs"], "prices", PRICES_SCHEMA), prices, "date"),
+                   _first_change(kept(state["inputs"], "holdings", schemas.LOTS), hold, "lot_date")]
+        changed = min((day for day in changes if day), default=None)
+        batches = [b for b in batches if changed is None or b["last"] < changed.isoformat()]
     first = hold.agg(F.min("lot_date")).first()[0]
-    done = 0
-    if first is not None:
-        filled = filled_daily_closes(prices, hold, end)
-        start = first
-        while start <= end:
-            stop = min(start + dt.timedelta(days=batch_days - 1), end)
-            marker = f"{progress}/{start.isoformat()}"
-            if not is_done(spark, marker):
-                if max_batches is not None and done >= max_batches:
-                    break
-                rows = (value_lots(filled.where(F.col("date").between(F.lit(start), F.lit(stop))), hold, end)
-                        .where(F.col("date").between(F.lit(start), F.lit(stop))))
-                write_table(rows.withColumn("batch", F.lit(start.isoformat())), table, partition_by=["batch"],
-                            dynamic=True)
-                mark_done(spark, marker, stop.isoformat())
-                done += 1
-            start = stop + dt.timedelta(days=1)
-    if not path_exists(spark, table):
+    start = dt.date.fromisoformat(batches[-1]["last"]) + dt.timedelta(days=1) if batches else first
+    publish(spark, table, json.dumps({"inputs": inputs, "batches": batches}))
+    if start is not None and start <= end:
+        write_table(filled_daily_closes(prices, hold, end), f"{table}/{inputs}/closes")
+        closes = spark.read.parquet(f"{table}/{inputs}/closes")
+        done = 0
+        while start <= end and (max_batches is None or done < max_batches):
+            last = min(start + dt.timedelta(days=batch_days - 1), end)
+            folder = f"days-{start.isoformat()}-{uuid.uuid4().hex[:12]}"
+            days = closes.where(F.col("date").between(F.lit(start), F.lit(last)))
+            write_table(value_lots(days, hold, last, start), f"{table}/{folder}")
+            batches.append({"last": last.isoformat(), "folder": folder})
+            publish(spark, table, json.dumps({"inputs": inputs, "batches": batches}))
+            start, done = last + dt.timedelta(days=1), done + 1
+    if not batches:
         return spark.createDataFrame([], VALUATION_SCHEMA)
-    return spark.read.parquet(table).select(*VALUATION_COLUMNS)
+    stored = spark.read.schema(VALUATION_SCHEMA).parquet(*[f"{table}/{b['folder']}" for b in batches])
+    return stored.where(F.col("date") <= F.lit(end))
 
 
 def last_completed_day(spark: SparkSession, out_dir: str) -> dt.date | None:
     """The last day the incremental valuation has durably completed, or None before the first batch."""
-    progress = f"{out_dir}/daily_valuation_progress"
-    if not path_exists(spark, progress):
-        return None
-    row = spark.read.schema("note string").json(f"{progress}/*").agg(F.max("note")).first()
-    return dt.date.fromisoformat(row[0]) if row and row[0] else None
+    note = published(spark, f"{out_dir}/daily_valuation_incremental")
+    batches = json.loads(note)["batches"] if note else []
+    return dt.date.fromisoformat(batches[-1]["last"]) if batches else None
 
 
-def export_valuation_csv_job(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
-    """Write the daily valuation as headed UTF-8 CSV and swap the folder in atomically."""
-    valuation = daily_valuation_job(spark, tables_dir, out_dir)
-    target = f"{out_dir}/daily_valuation_csv"
-    write_csv_atomically(valuation, target)
-    return read_valuation_csv(spark, target)
+def export_valuation_csv_job(spark: SparkSession, tables_dir: str, out_dir: str, end: dt.date = END_DATE) -> DataFrame:
+    """Write the daily valuation as headed UTF-8 CSV; readers always find one complete version."""
+    valuation = daily_valuation_job(spark, tables_dir, out_dir, end)
+    write_csv_version(valuation, f"{out_dir}/daily_valuation_csv")
+    return read_valuation_csv(spark, f"{out_dir}/daily_valuation_csv")
 
 
 def read_valuation_csv(spark: SparkSession, path: str) -> DataFrame:
-    return (spark.read.schema(VALUATION_SCHEMA).option("header", True).option("escape", '"')
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+    return read_csv_version(spark, path, VALUATION_SCHEMA)
 
 
 REFRESH_STEPS = ["prices", "holdings", "daily_valuation", "month_end_value", "year_end_value", "dividend_summary"]
 
 
 def nightly_portfolio_refresh_job(spark: SparkSession, tables_dir: str, out_dir: str,
-                                  stop_before: str | None = None) -> DataFrame:
-    """Rebuild prices, holdings, valuation and the period reports; resume a stopped run.
+                                  stop_before: str | None = None, end: dt.date = END_DATE) -> DataFrame:
+    """Rebuild prices, holdings, valuation up to ``end`` and the period reports; resume a stopped run.
 
     A run records each completed step under its run id. A new invocation resumes the latest run if
-    it is incomplete, else starts a fresh run that rewrites every table. ``stop_before`` ends the
+    it is incomplete and has the same end date, else starts a fresh run that rewrites every table. ``stop_before`` ends the
     run before the named step, as a stop would.
     """
     runs = f"{out_dir}/_runs"
     run_id = None
     if path_exists(spark, f"{runs}/latest/_SUCCESS"):
         latest = spark.read.schema("note string").json(f"{runs}/latest").first()["note"]
-        if not is_done(spark, f"{runs}/{latest}/complete"):
+        if latest.endswith(f"-to-{end}") and not is_done(spark, f"{runs}/{latest}/complete"):
             run_id = latest
     if run_id is None:
-        run_id = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:6]
+        run_id = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:6] + f"-to-{end}"
         mark_done(spark, f"{runs}/latest", run_id)
     t = Tables(spark, tables_dir)
 
@@ -155,8 +169,8 @@ def nightly_portfolio_refresh_job(spark: SparkSession, tables_dir: str, out_dir:
         "holdings": lambda: (write_table(holdings_plan.holdings(t.lots), f"{out_dir}/holdings"),
                              write_table(holdings_plan.holdings_violations(t.lots), f"{out_dir}/holdings_quarantine")),
         "daily_valuation": lambda: write_valuation(
-            value_lots(filled_daily_closes(_read(spark, f"{out_dir}/prices"), _read(spark, f"{out_dir}/holdings")),
-                       _read(spark, f"{out_dir}/holdings")), f"{out_dir}/daily_valuation"),
+            value_lots(filled_daily_closes(_read(spark, f"{out_dir}/prices"), _read(spark, f"{out_dir}/holdings"), end),
+                       _read(spark, f"{out_dir}/holdings"), end), f"{out_dir}/daily_valuation"),
         "month_end_value": lambda: write_table(reports.period_end_value(valuation(), "month"),
                                                f"{out_dir}/month_end_value"),
         "year_end_value": lambda: write_table(reports.period_end_value(valuation(), "year"),

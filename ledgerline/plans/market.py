@@ -56,9 +56,13 @@ def monthly_returns(bars: DataFrame) -> DataFrame:
                     pct(change, F.col("previous_close"), scale=2).alias("return_pct"))
 
 
+def _cents(amount: str | F.Column) -> F.Column:
+    """Whole cents as a double: exact, so equal ratios of amounts are equal quotients."""
+    return ((F.col(amount) if isinstance(amount, str) else amount) * 100).cast("bigint").cast("double")
+
+
 def _with_raw_return(returns: DataFrame) -> DataFrame:
-    return returns.withColumn("_ret", F.try_divide(F.col("change").cast("double"),
-                                                   F.col("previous_close").cast("double")))
+    return returns.withColumn("_ret", F.try_divide(_cents("change"), _cents("previous_close")))
 
 
 def best_worst_performers(returns: DataFrame, year: int = 2022, k: int = 3) -> DataFrame:
@@ -86,7 +90,7 @@ def yearly_return_ranks(bars: DataFrame) -> DataFrame:
     w = Window.partitionBy("ticker").orderBy("year")
     y = y.withColumn("prev", F.lag("close").over(w))
     y = y.where(F.col("prev").isNotNull() & (F.col("prev") != 0)).withColumn(
-        "yearly_return", (F.col("close") - F.col("prev")).cast("double") / F.col("prev").cast("double"))
+        "yearly_return", _cents(F.col("close") - F.col("prev")) / _cents("prev"))
     wy = Window.partitionBy("year").orderBy(F.col("yearly_return").desc())
     return y.select("year", "ticker", "yearly_return",
                     F.dense_rank().over(wy).cast("int").alias("dense_rank"),

@@ -259,16 +259,12 @@ WHERE NOT EXISTS (SELECT 1 FROM quotes q WHERE q.ticker = dd.ticker AND q.trade_
 PERIOD_START_VALUES_SQL = f"""{WITH_DAILY},
 t AS (SELECT portfolio, date, CAST(sum(portfolio_value) AS DECIMAL(31,2)) AS value FROM daily GROUP BY 1, 2),
 p AS (SELECT DISTINCT portfolio FROM daily),
-cal AS (
-  SELECT portfolio, 'D' AS period_group, CAST(unnest(generate_series({END} - INTERVAL 12 DAY, {END}, INTERVAL 1 DAY)) AS DATE) AS start_date FROM p
-  UNION ALL SELECT portfolio, 'W', CAST(unnest(generate_series(date_trunc('week', {END} - INTERVAL 84 DAY),
-         date_trunc('week', {END}), INTERVAL 7 DAY)) AS DATE) FROM p
-  UNION ALL SELECT portfolio, 'M', CAST(unnest(generate_series(date_trunc('month', {END} - INTERVAL 2 YEAR),
-         date_trunc('month', {END}), INTERVAL 1 MONTH)) AS DATE) FROM p
-  UNION ALL SELECT portfolio, 'Q', CAST(unnest(generate_series(date_trunc('quarter', {END} - INTERVAL 3 YEAR),
-         date_trunc('quarter', {END}), INTERVAL 3 MONTH)) AS DATE) FROM p)
-SELECT cal.portfolio, cal.period_group, cal.start_date, t.value
-FROM cal LEFT JOIN t ON t.portfolio = cal.portfolio AND t.date = cal.start_date"""
+period_days AS (
+  SELECT 'month' AS period, CAST(date_trunc('month', {END}) - to_months(CAST(k AS INTEGER)) AS DATE) AS start_date FROM range(12) r(k)
+  UNION ALL SELECT 'quarter', CAST(date_trunc('quarter', {END}) - to_months(CAST(3 * k AS INTEGER)) AS DATE) FROM range(8) r(k)
+  UNION ALL SELECT 'year', CAST(date_trunc('year', {END}) - to_years(CAST(k AS INTEGER)) AS DATE) FROM range(5) r(k))
+SELECT p.portfolio, period_days.period, period_days.start_date, t.value
+FROM p CROSS JOIN period_days LEFT JOIN t ON t.portfolio = p.portfolio AND t.date = period_days.start_date"""
 
 SECTOR_VALUE_HISTORY_SQL = f"""{WITH_DAILY},
 m_ranked AS (SELECT *, rank() OVER (PARTITION BY portfolio, ticker, year(date), month(date) ORDER BY date DESC) AS rk

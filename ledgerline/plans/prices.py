@@ -67,6 +67,10 @@ def quote_gaps(quotes: DataFrame) -> DataFrame:
     measured in weekdays, so no calendar is materialised and a ticker's work is its own rows.
     """
     days = quotes.select("ticker", "trade_date").distinct()
+    # Quotes on weekends end no gap; they count only where they begin or end the quoted range.
+    whole = Window.partitionBy("ticker")
+    edge = F.col("trade_date").isin(F.min("trade_date").over(whole), F.max("trade_date").over(whole))
+    days = days.withColumn("_edge", edge).where(F.col("_edge") | ~F.dayofweek("trade_date").isin(1, 7)).drop("_edge")
     w = Window.partitionBy("ticker").orderBy("trade_date")
     nxt = days.withColumn("next_date", F.lead("trade_date").over(w)).where(F.col("next_date").isNotNull())
     def weekdays_before(c):

@@ -7,13 +7,14 @@ valuation or over the stored, year-partitioned table (where the year filter prun
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import calendar_age
 from ledgerline.functions.numbers import pct
-from ledgerline.operators.calendars import period_calendar, period_lookup
+from ledgerline.operators.calendars import period_starts
 from ledgerline.operators.recurrence import iterate_states
 from ledgerline.operators.relational import rows_on_first_date, rows_on_last_date, top_rank
 from ledgerline.plans.holdings import holdings
@@ -306,18 +307,26 @@ def value_projection(daily: DataFrame, years: int = 5) -> DataFrame:
                       "growth", "yield")
 
 
-def period_start_values(daily: DataFrame, as_of: dt.date = END_DATE) -> DataFrame:
-    """Portfolio value on each period start of a trend view ending at ``as_of``.
+PERIOD_STARTS = {"month": 12, "quarter": 8, "year": 5}
 
-    Periods: the last 13 days, 13 Monday-started weeks, 25 month starts and 13 quarter starts.
-    A start with no valuation rows has a NULL value.
+
+def period_start_values(quotes: DataFrame, dividends: DataFrame, lots: DataFrame, as_of: dt.date = END_DATE,
+                        periods: Mapping[str, int] = PERIOD_STARTS) -> DataFrame:
+    """Each portfolio's value on the first days of its latest months, quarters and years.
+
+    Only those days are valued. A portfolio has a row for each start; its value is NULL before the first
+    lot or price.
     """
-    totals = (daily.groupBy("portfolio", "date")
-              .agg(F.sum("portfolio_value").cast("decimal(31,2)").alias("value")))
-    anchors = daily.select("portfolio").distinct().withColumn("as_of", F.lit(as_of))
-    cal = period_calendar(anchors, "as_of", ["portfolio"])
-    return period_lookup(cal, totals, ["portfolio"], value_cols=["value"]).select(
-        "portfolio", "period_group", "start_date", "value")
+    h = holdings(lots).where(F.col("lot_date") <= F.lit(as_of))
+    starts = period_starts(h.select(F.col("portfolio_name").alias("portfolio")).distinct().withColumn("as_of", F.lit(as_of)),
+                           "as_of", periods, ["portfolio"])
+    days = starts.select(F.col("start_date").alias("date"), "portfolio").distinct()
+    closes = filled_daily_closes(merge_price_feed(quotes, dividends), h, as_of).select("ticker", "date", "closing_price")
+    held = h.select("ticker", "lot_date", "shares", F.col("portfolio_name").alias("portfolio")).join(days, "portfolio").where(
+        F.col("lot_date") <= F.col("date"))
+    values = (held.join(closes, ["ticker", "date"], "left").groupBy("portfolio", F.col("date").alias("start_date"))
+              .agg(F.sum((F.col("shares") * F.col("closing_price")).cast("decimal(21,2)")).cast("decimal(31,2)").alias("value")))
+    return starts.join(values, ["portfolio", "start_date"], "left").select("portfolio", "period", "start_date", "value")
 
 
 def period_end_lot_values(quotes: DataFrame, dividends: DataFrame, lots: DataFrame, grain: str = "year",
@@ -496,7 +505,8 @@ def value_projection_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def period_start_values_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return period_start_values(_daily(spark, tables_dir))
+    t = Tables(spark, tables_dir)
+    return period_start_values(t.quotes, t.dividends, t.lots)
 
 
 def sector_value_history_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 from ledgerline.functions.dates import display_time, iso_instant
 from ledgerline.functions.text import clean_text, json_field_list, json_field_text
 from ledgerline.operators.hierarchy import cut_lineage, levels
-from ledgerline.operators.relational import broadcast_if_small, latest_per_key
+from ledgerline.operators.relational import latest_per_key
 from ledgerline.operators.streaks import label_global_streaks
 from ledgerline.operators.timeseries import day_spine
+from ledgerline.session import job_folder
+from ledgerline.sources.sinks import read_csv_version, write_csv_version
 from ledgerline.sources.tables import Tables
 
 EXPORT_ROOTS = (1000001, 1000002)
@@ -112,8 +114,7 @@ def last_journal(issues: DataFrame) -> DataFrame:
 
 
 def _status_names(statuses: DataFrame) -> DataFrame:
-    # One row per configured status: broadcast while it stays under the size bound.
-    return broadcast_if_small(statuses.select(F.col("id").cast("string").alias("_sid"), F.col("name").alias("_sname")))
+    return statuses.select(F.col("id").cast("string").alias("_sid"), F.col("name").alias("_sname"))
 
 
 def _status_text(raw: str, statuses: DataFrame, df: DataFrame, out: str) -> DataFrame:
@@ -261,51 +262,50 @@ def issue_created_timestamps(issues: DataFrame) -> DataFrame:
                       ((F.unix_micros(x) - F.unix_micros(c)) / F.lit(3.6e9)).alias("open_hours"))
 
 
-# Flat export columns: (output name, source). Six columns are always blank, spent hours appear
-# twice (own and overall) and custom fields come after the issue attributes.
-DEFAULT_PROJECT = "Issue register"
-REPORT_FIELDS = (("Components", "components"), ("Channel", "channel"), ("Severity", "severity"),
-                 ("Region code", "region_code"), ("Sprint", "sprint"))
+# Custom fields with a column of their own in the issue report.
+REPORT_FIELDS = ("Severity", "Channel", "Components", "Region code", "External ref")
 
 
-def issue_report(issues: DataFrame, fields: DataFrame, mode: str = "full",
-                 default_project: str = DEFAULT_PROJECT,
-                 report_fields: Sequence[tuple[str, str]] = REPORT_FIELDS) -> DataFrame:
-    """The 34-column flat issue export (``mode='limited'`` drops custom-field and journal columns)."""
+def issue_report(issues: DataFrame, fields: DataFrame, report_fields: Sequence[str] = REPORT_FIELDS) -> DataFrame:
+    """One flat row per current issue: what it is, where it belongs, how it went and who spoke last.
+
+    Codes of custom fields are replaced by their labels, element by element in lists; text that is no
+    known code stays as it is. An issue's own parent and children are looked up, all else comes from
+    the issue's document in one pass.
+    """
     cur = latest_issues(issues)
-    blank = F.lit("")
-    cols = [
-        F.col("id"), F.coalesce(F.col("project.name"), F.lit(default_project)).alias("project"),
-        F.col("tracker.name").alias("tracker"), F.col("parent.id").alias("parent_id"), blank.alias("parent_subject"),
-        F.col("status.name").alias("status"), F.col("priority.name").alias("priority"), "subject",
-        F.col("author.name").alias("author"), F.col("assigned_to.name").alias("assigned_to"),
-        display_time(F.col("updated_on")).alias("updated_on"), F.col("category.name").alias("category"),
-        F.col("fixed_version.name").alias("fixed_version"), "start_date", "due_date", "estimated_hours",
-        blank.alias("total_estimated_hours"), "spent_hours", F.col("spent_hours").alias("overall_spent_hours"),
-        "done_ratio", display_time(F.col("created_on")).alias("created_on"),
-        display_time(F.col("closed_on")).alias("closed_on"),
-    ]
-    out = cur.select(*cols, "custom_fields", "journals")
-    if mode == "limited":
-        return out.drop("custom_fields", "journals").withColumn("description", clean_text(cur["description"]))
-    mapping = enum_mapping(fields)
-    values = custom_field_map(issues)
-    items = values.select("id", "field_name", F.posexplode_outer(F.split("field_value", ", ")).alias("p", "value"))
-    labelled = (items.join(broadcast_if_small(mapping), ["field_name", "value"], "left")
-                .select("id", "field_name", "p", F.coalesce("label", "value").alias("text")))
-    joined = (labelled.groupBy("id", "field_name")
-              .agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("p", "text"))), lambda s: s["text"]),
-                                ", ").alias("text")))
-    wide = joined.groupBy("id").pivot("field_name", [f for f, _ in report_fields]).agg(F.first("text"))
-    last = last_journal(issues)
-    desc = cur.select("id", clean_text(F.col("description")).alias("description"))
-    result = (out.drop("custom_fields", "journals").join(last.select("id", "last_updated_by", "last_notes"), "id", "left")
-              .join(wide, "id", "left").join(desc, "id", "left"))
-    return result.select(*[c for c in out.columns if c not in ("custom_fields", "journals")], "last_updated_by",
-                         blank.alias("related_issues"), blank.alias("attachments"), blank.alias("checklist"),
-                         blank.alias("resolution"),
-                         *[F.coalesce(F.col(f"`{f}`"), blank).alias(name) for f, name in report_fields],
-                         "description", "last_notes")
+    # One entry per configured value, gathered into a single lookup value for all issues.
+    labels = enum_mapping(fields).select(F.struct(F.concat_ws("\u0001", "field_name", "value").alias("key"), "label").alias("e"))
+    labels = labels.agg(F.map_from_entries(F.collect_list("e"))).scalar()
+
+    def custom(name: str) -> F.Column:
+        raw = F.try_element_at(F.filter("custom_fields", lambda f: f["name"] == name), F.lit(-1))["value"]
+
+        def label(value: F.Column) -> F.Column:
+            return F.coalesce(F.try_element_at(F.col("_labels"), F.concat_ws("\u0001", F.lit(name), value)), value)
+
+        return F.coalesce(F.array_join(F.transform(json_field_list(raw), label), ", "), label(json_field_text(raw)))
+
+    children = cur.where("parent.id is not null").groupBy(F.col("parent.id").alias("id")).agg(
+        F.count("*").alias("child_issues"), F.sum("spent_hours").alias("child_hours"))
+    parents = cur.select(F.col("id").alias("parent_id"), F.col("subject").alias("parent_subject"))
+    created, closed = iso_instant(F.col("created_on")), iso_instant(F.col("closed_on"))
+    last = F.try_element_at(F.col("journals"), F.lit(-1))
+    changes = F.flatten(F.transform("journals", lambda j: F.coalesce(j["details"], F.array())))
+    flat = cur.withColumns({"_labels": labels, "parent_id": F.col("parent.id")}).select(
+        "id", "subject", F.col("tracker.name").alias("tracker"), F.col("status.name").alias("status"),
+        F.col("priority.name").alias("priority"), "done_ratio",
+        F.col("project.id").alias("project_id"), F.col("project.name").alias("project"),
+        F.col("category.name").alias("category"), F.col("fixed_version.name").alias("version"), "parent_id",
+        F.col("author.name").alias("author"), F.col("assigned_to.name").alias("assignee"),
+        F.to_date(created).alias("created"), F.to_date(closed).alias("closed"), F.datediff(closed, created).alias("days_open"),
+        "start_date", "due_date", "estimated_hours", "spent_hours",
+        *[custom(name).alias(name.lower().replace(" ", "_")) for name in report_fields],
+        F.size("journals").alias("journal_entries"),
+        F.size(F.filter(changes, lambda d: (d["property"] == "attr") & (d["name"] == "status_id"))).alias("status_changes"),
+        display_time(last["created_on"]).alias("last_entry_on"), last["user"]["name"].alias("last_entry_by"),
+        clean_text(last["notes"]).alias("last_note"), clean_text(F.col("description")).alias("description"))
+    return flat.join(parents, "parent_id", "left").join(children, "id", "left")
 
 
 def _t(spark: SparkSession, tables_dir: str) -> Tables:
@@ -373,5 +373,9 @@ def issue_created_timestamps_report(spark, tables_dir):
 
 
 def issue_report_report(spark, tables_dir):
+    """Write the report as CSV and return it as read back from there."""
     t = _t(spark, tables_dir)
-    return issue_report(t.tracker_issues, t.tracker_fields)
+    report = issue_report(t.tracker_issues, t.tracker_fields)
+    folder = job_folder(spark, "issue_report", tables_dir)
+    write_csv_version(report, folder)
+    return read_csv_version(spark, folder, report.schema)

@@ -31,10 +31,10 @@ p AS (
   SELECT r.seq, trim(r.xid) AS xid, r.subject, 'Xid: ' || trim(r.xid) || chr(10) || 'ID: url=' || substr(trim(r.xid), 2) AS description,
          s.id AS status_id, a.uid AS sent_assignee,
          a.uid IS NOT NULL AS recognized, h.issue_id,
-         CASE WHEN regexp_full_match(trim(r.start_date), '[0-9]{{1,2}}\\.[0-9]{{1,2}}\\.[0-9]{{4}}')
-              THEN CAST(try_strptime(trim(r.start_date), '%d.%m.%Y') AS DATE) END AS start_date,
-         CASE WHEN regexp_full_match(trim(r.due_date), '[0-9]{{1,2}}\\.[0-9]{{1,2}}\\.[0-9]{{4}}')
-              THEN CAST(try_strptime(trim(r.due_date), '%d.%m.%Y') AS DATE) END AS due_date,
+         CASE WHEN regexp_full_match(r.start_date, '[0-9]{{1,2}}\\.[0-9]{{1,2}}\\.[0-9]{{4}}')
+              THEN CAST(try_strptime(r.start_date, '%d.%m.%Y') AS DATE) END AS start_date,
+         CASE WHEN regexp_full_match(r.due_date, '[0-9]{{1,2}}\\.[0-9]{{1,2}}\\.[0-9]{{4}}')
+              THEN CAST(try_strptime(r.due_date, '%d.%m.%Y') AS DATE) END AS due_date,
          r.estimated_hours IS NOT NULL AND trim(r.estimated_hours) <> '' AS hours_present,
          regexp_full_match(r.estimated_hours, ' *[0-9]+(\\.[0-9]+)? *') AS hours_ok,
          CASE WHEN regexp_full_match(r.estimated_hours, ' *[0-9]+(\\.[0-9]+)? *') THEN CAST(trim(r.estimated_hours) AS DOUBLE) END AS hours,

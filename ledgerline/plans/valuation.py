@@ -49,9 +49,12 @@ def filled_daily_closes(prices: DataFrame, lots: DataFrame, end: dt.date | str =
         F.coalesce("dividend_amount", F.lit(0).cast("decimal(10,2)")).alias("dividend_amount"))
 
 
-def value_lots(filled: DataFrame, lots: DataFrame, end: dt.date | str = END_DATE) -> DataFrame:
-    """Rows per lot and day from the lot date to ``end``, valued with the filled close."""
-    lot_days = day_spine(lots, "lot_date", end,
+def value_lots(filled: DataFrame, lots: DataFrame, end: dt.date | str = END_DATE,
+               start: dt.date | None = None) -> DataFrame:
+    """Rows per lot and day from the lot date, or from ``start`` if that is later, to ``end``,
+    valued with the filled close."""
+    lots = lots.withColumn("_from", F.greatest("lot_date", F.lit(start).cast("date")))
+    lot_days = day_spine(lots, "_from", end,
                          ["ticker", "lot_date", "shares", "name", "portfolio_name"])
     joined = lot_days.join(filled.select("ticker", "date", "closing_price", "dividend_amount"),
                            ["ticker", "date"], "left")

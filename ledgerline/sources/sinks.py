@@ -1,8 +1,7 @@
-"""Sinks: tables written through Spark's commit protocol, atomic folder swaps and step markers.
+"""Sinks: tables written through Spark's commit protocol, published versions and step markers.
 
-Nothing here deletes data. Overwrites go through Spark's own ``mode('overwrite')``; a folder that
-must change in one step is written beside its target and swapped in by rename, and the replaced
-version is kept next to it.
+Overwrites go through Spark's own ``mode('overwrite')``. Output that must change in one step is written
+as a new version and published by a marker; earlier versions stay until their owner removes them.
 """
 
 from __future__ import annotations
@@ -19,7 +18,7 @@ CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": "",
+    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "dateFormat": "yyyy-MM-dd",
@@ -33,9 +32,8 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), dyna
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
+    # Said for each write: with the session's dynamic mode a whole rebuild would keep stale partitions.
+    writer.option("partitionOverwriteMode", "dynamic" if dynamic else "static").parquet(path)
 
 
 def _fs(spark: SparkSession, path: str):
@@ -57,29 +55,35 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
 
-def swap_in(spark: SparkSession, staged: str, target: str) -> str | None:
-    """Move a fully written ``staged`` folder to ``target``; an existing target is kept beside it.
-
-    Each move is one rename, atomic on HDFS-like file systems. Returns where the old version went.
-    """
-    fs, t = _fs(spark, target)
-    _, s = _fs(spark, staged)
-    kept = None
-    if fs.exists(t):
-        kept = f"{target}.replaced-{uuid.uuid4().hex[:12]}"
-        _, k = _fs(spark, kept)
-        if not fs.rename(t, k):
-            raise OSError(f"could not move {target} aside")
-    if not fs.rename(s, t):
-        raise OSError(f"could not move {staged} to {target}")
-    return kept
-
-
-def write_csv_atomically(df: DataFrame, target: str, options: dict | None = None) -> None:
-    """Write headed UTF-8 CSV into a staging folder, then swap it in for ``target`` in one rename."""
-    staged = f"{target}.staging-{uuid.uuid4().hex[:12]}"
-    df.write.options(**{**CSV_OPTIONS, **(options or {})}).mode("errorifexists").csv(staged)
-    swap_in(df.sparkSession, staged, target)
+def publish(spark: SparkSession, folder: str, note: str) -> None:
+    """Make ``note`` the folder's current state in one step: readers see the old one or the new one."""
+    states = f"{folder}/_published"
+    number = 1 + max((int(name) for name in child_names(spark, states)), default=0)
+    mark_done(spark, f"{states}/{number:010d}", note)
+
+
+def published(spark: SparkSession, folder: str) -> str | None:
+    """The latest completely published note, or None before the first."""
+    states = f"{folder}/_published"
+    for name in sorted(child_names(spark, states), reverse=True):
+        if is_done(spark, f"{states}/{name}"):
+            return spark.read.schema("note string").json(f"{states}/{name}").first()["note"]
+    return None
+
+
+def write_csv_version(df: DataFrame, target: str) -> None:
+    """Write headed UTF-8 CSV into a new version folder below ``target``, then publish that version."""
+    version = f"version-{uuid.uuid4().hex[:12]}"
+    df.write.options(**CSV_OPTIONS).mode("errorifexists").csv(f"{target}/{version}")
+    publish(df.sparkSession, target, version)
+
+
+def read_csv_version(spark: SparkSession, target: str, schema) -> DataFrame:
+    """The published version, with empty texts, NULLs and line breaks as they were written."""
+    # Only an unquoted empty field is NULL. A text equal to this marker does not occur unquoted.
+    options = {**CSV_OPTIONS, "nullValue": "\u0000", "emptyValue": "", "multiLine": "true"}
+    del options["lineSep"]
+    return spark.read.schema(schema).options(**options).csv(f"{target}/{published(spark, target)}")
 
 
 def mark_done(spark: SparkSession, marker: str, note: str = "") -> None:

@@ -29,6 +29,11 @@ from ledgerline.sources.sinks import child_names, path_exists
 from ledgerline.sources import schemas
 
 
+def _intake(max_files: int | None) -> dict[str, int]:
+    """A limit on the files of one batch, if one is wanted; by default a batch takes the whole backlog."""
+    return {} if max_files is None else {"maxFilesPerTrigger": max_files}
+
+
 def _partials(batch: DataFrame, keys: Sequence[str], order: str, values: Sequence[str], count_col: str) -> DataFrame:
     latest = F.max_by(F.struct(*[F.col(v) for v in values]), F.col(order))
     return batch.groupBy(*keys).agg(latest.alias("_v"), F.max(order).alias(order),
@@ -108,9 +113,9 @@ def compact_log(spark: SparkSession, log_dir: str, snapshot_dir: str, keys: Sequ
 
 def start_latest_stream(spark: SparkSession, source_dir: str, schema: StructType, keys: Sequence[str], order: str,
                         values: Sequence[str], count_col: str, log_dir: str, checkpoint_dir: str,
-                        max_files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
+                        max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Start the stream from Parquet files landing in ``source_dir`` into the upsert log."""
-    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    stream = (spark.readStream.schema(schema).options(**_intake(max_files_per_trigger))
               .parquet(source_dir))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
@@ -137,7 +142,7 @@ ISSUE_STREAM_SCHEMA = schemas.TRACKER_ISSUES
 
 
 def price_stream(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
-                 max_files_per_trigger: int = 1) -> StreamingQuery:
+                 max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Current close per ticker and day: the delivery with the greatest ``received_at`` wins."""
     return start_latest_stream(spark, source_dir, schemas.QUOTES, QUOTE_KEYS, "received_at", ["close"],
                                "deliveries", table_dir, checkpoint_dir, max_files_per_trigger)
@@ -157,9 +162,9 @@ def compact_closes(spark: SparkSession, table_dir: str, snapshot_dir: str) -> in
 
 
 def issue_stream(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
-                 max_files_per_trigger: int = 1) -> StreamingQuery:
+                 max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Current version per issue id: the fetch with the highest ``fetch_seq`` wins, not the latest arrival."""
-    stream = (spark.readStream.schema(ISSUE_STREAM_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
+    stream = (spark.readStream.schema(ISSUE_STREAM_SCHEMA).options(**_intake(max_files_per_trigger))
               .parquet(source_dir)
               .select("id", "fetch_seq", F.col("project.id").alias("project_id"),
                       F.col("status.id").alias("status_id"), "updated_on"))

@@ -29,6 +29,66 @@ def test_incremental_valuation_resumes_without_gaps_or_repeats(spark, sf0001, sc
     assert final.groupBy(*key).count().where("count > 1").count() == 0
 
 
+def _changed_tables(spark, folder, **tables):
+    for name, df in tables.items():
+        df.write.parquet(os.path.join(folder, f"{name}.parquet"))
+    return folder
+
+
+def test_stored_valuations_follow_their_inputs_and_end_date(spark, sf0001, scratch):
+    """The end date moves, early lots are withdrawn and come back, and a price is corrected."""
+    quotes, dividends, lots = (spark.read.parquet(f"{sf0001}/{n}.parquet") for n in ("quotes", "dividends", "lots"))
+    late = lots.where("lot_date >= '2023-01-01'")
+    corrected = quotes.withColumn("close", F.when(F.col("trade_date") == "2024-06-03", F.col("close") + 1).otherwise(F.col("close")))
+    steps = [("2023-12-31", quotes, late), ("2024-12-31", quotes, lots), ("2024-12-31", corrected, late)]
+    for k, (end, q, held) in enumerate(steps):
+        end = dt.date.fromisoformat(end)
+        folder = _changed_tables(spark, os.path.join(scratch, f"in{k}"), quotes=q, dividends=dividends, lots=held)
+        fresh = valuation.daily_valuation(q, dividends, held, end).cache()
+        assert _same(jobs.daily_valuation_incremental(spark, folder, scratch, end=end), fresh)
+        assert _same(jobs.daily_valuation_job(spark, folder, scratch, end), fresh)
+        if k:
+            jobs.nightly_portfolio_refresh_job(spark, folder, os.path.join(scratch, "nightly"), end=end)
+            assert _same(jobs.read_valuation(spark, os.path.join(scratch, "nightly", "daily_valuation")), fresh)
+
+
+def test_csv_versions_keep_empty_texts_nulls_and_line_breaks(spark, scratch):
+    from ledgerline.sources.sinks import read_csv_version, write_csv_version
+    df = spark.createDataFrame([("", None, 1), ('a "b", c\nd', " x ", None)], "a string, b string, c int")
+    for _ in range(2):
+        write_csv_version(df, os.path.join(scratch, "csv"))
+        assert _same(read_csv_version(spark, os.path.join(scratch, "csv"), df.schema), df)
+
+
+def test_issue_report_labels_values_but_not_plain_text(spark):
+    from ledgerline.plans import tracker_export
+    from ledgerline.sources import schemas
+    # Made-up issues: a parent with a child, a list of codes, and plain text that looks like two codes.
+    issue = {"id": 1, "fetch_seq": 1, "subject": "parent", "spent_hours": 1.0, "created_on": "2024-01-01T00:00:00Z", "journals": [],
+             "custom_fields": [{"name": "Severity", "value": '"1, other"'}, {"name": "Components", "value": '["c1","zz"]'}]}
+    child = {"id": 2, "fetch_seq": 1, "subject": "child", "spent_hours": 2.5, "parent": {"id": 1}, "journals": [
+        {"id": 9, "notes": "a\nb", "details": [{"property": "attr", "name": "status_id"}]}], "custom_fields": [
+        {"name": "Severity", "value": '"1"'}]}
+    issues = spark.createDataFrame([issue, child], schemas.TRACKER_ISSUES)
+    fields = spark.createDataFrame([(1, "Severity", [("1", "Blocker")]), (2, "Components", [("c1", "Core")])],
+                                   "field_id int, name string, possible_values array<struct<value:string,label:string>>")
+    report = tracker_export.issue_report(issues, fields)
+    assert len(report.columns) == 34
+    parent, own = report.orderBy("id").collect()
+    assert (parent.severity, parent.components, parent.child_issues, parent.child_hours) == ("1, other", "Core, zz", 1, 2.5)
+    assert (own.severity, own.parent_subject, own.status_changes, own.last_note) == ("Blocker", "parent", 1, "a b")
+
+
+def test_import_csv_with_quotes_separators_and_line_breaks(spark, scratch):
+    # Made-up import rows.
+    path = os.path.join(scratch, "quoted.csv")
+    with open(path, "w", encoding="windows-1257", newline="") as f:
+        f.write('Xid;Txt\r\nX1;"say ""hi""; now"\r\nX2;"Rēķins\r\nturpinās"\r\nX3;ž\r\n')
+    rows = tracker_import.read_import_csv(spark, path).orderBy("seq").collect()
+    assert [(r.seq, r.xid, r.subject.replace("\r", "")) for r in rows] == [
+        (1, "X1", 'say "hi"; now'), (2, "X2", "Rēķins\nturpinās"), (3, "X3", "ž")]
+
+
 def test_valuation_table_is_partitioned_by_year_and_rerun_replaces_it(spark, sf0001, scratch):
     first = sorted(jobs.daily_valuation_job(spark, sf0001, scratch).collect())
     second = sorted(jobs.daily_valuation_job(spark, sf0001, scratch).collect())

@@ -132,25 +132,14 @@ def test_percentages_round_half_away_from_zero(spark):
     assert [None if g is None else str(g) for g in got] == ["12.50", "-12.50", "33.33", None, None, "12.35"]
 
 
-def test_period_calendar_has_64_starts_per_anchor(spark):
-    from ledgerline.operators.calendars import period_calendar
+def test_period_starts_reach_back_from_the_anchor(spark):
+    from ledgerline.operators.calendars import period_starts
     anchors = spark.createDataFrame([("a", dt.date(2024, 12, 31)), ("b", dt.date(2023, 3, 1))], "k string, d date")
-    cal = period_calendar(anchors, "d", ["k"])
-    counts = {(r.k, r.period_group): r["count"] for r in cal.groupBy("k", "period_group").count().collect()}
-    assert all(counts[(k, g)] == n for k in "ab" for g, n in (("D", 13), ("W", 13), ("M", 25), ("Q", 13)))
-    weeks = [r.start_date for r in cal.where("k = 'a' AND period_group = 'W'").collect()]
-    assert all(w.weekday() == 0 for w in weeks) and max(weeks) == dt.date(2024, 12, 30)
-
-
-def test_date_dimension_neighbours_and_clamp(spark):
-    from ledgerline.operators.calendars import date_dimension
-    anchors = spark.createDataFrame([("a", dt.date(2024, 6, 15))], "k string, d date")
-    rows = date_dimension(anchors, "d", ["k"]).orderBy("date").collect()
-    assert rows[0].date == dt.date(2023, 1, 1) and rows[-1].date == dt.date(2024, 1, 1)
-    assert all(r.total_days == 366 for r in rows)
-    assert rows[-2].next_day == dt.date(2024, 1, 1) and rows[-2].day_after_next is None
-    assert rows[-2].day_after_next_clamped == dt.date(2024, 1, 1)
-    assert rows[0].day_after_next == rows[0].day_after_next_clamped == dt.date(2023, 1, 3)
+    rows = period_starts(anchors, "d", {"month": 4, "quarter": 2, "week": 1}, ["k"]).collect()
+    got = {k: [(r.period, r.start_date.isoformat()) for r in rows if r.k == k] for k in "ab"}
+    assert got["a"] == [("month", "2024-12-01"), ("month", "2024-11-01"), ("month", "2024-10-01"), ("month", "2024-09-01"),
+                        ("quarter", "2024-10-01"), ("quarter", "2024-07-01"), ("week", "2024-12-30")]
+    assert got["b"][:2] == [("month", "2023-03-01"), ("month", "2023-02-01")] and got["b"][4] == ("quarter", "2023-01-01")
 
 
 def test_file_order_numbers_span_splits_and_files(spark, scratch):
@@ -177,11 +166,33 @@ def test_file_order_numbers_span_splits_and_files(spark, scratch):
     assert [r.value for r in rows] == expected
 
 
-def test_broadcast_only_under_the_row_bound(spark):
-    from ledgerline.operators.relational import broadcast_if_small
-    df = spark.range(10)
-    assert broadcast_if_small(df, max_rows=5) is df
-    hinted = broadcast_if_small(df, max_rows=10)
-    assert hinted is not df
-    assert "broadcast" in hinted._jdf.queryExecution().analyzed().toString().lower()
-    assert sorted(r.id for r in hinted.collect()) == list(range(10))
+def test_money_is_rounded_once(spark):
+    from ledgerline.functions.numbers import money
+    df = spark.createDataFrame([(1.004999999999,), (1.005,), (-2.675,), (None,)], "x double")
+    assert [None if r[0] is None else str(r[0]) for r in df.select(money("x")).collect()] == ["1.00", "1.01", "-2.68", None]
+
+
+def test_equal_returns_share_a_rank(spark):
+    from decimal import Decimal as D
+    from ledgerline.plans import market
+    # 0.30 / 3.00 and 0.10 / 1.00 are equal, though not as quotients of doubles.
+    bars = [(t, dt.date(y, 12, 1), D(c)) for t, c0, c1 in (("A", "3.00", "3.30"), ("B", "1.00", "1.10"), ("C", "1.00", "1.50"))
+            for y, c in ((2021, c0), (2022, c1))]
+    bars = spark.createDataFrame(bars, "ticker string, month_start date, month_close decimal(10,2)")
+    assert {r.ticker: r.dense_rank for r in market.yearly_return_ranks(bars).collect()} == {"A": 2, "B": 2, "C": 1}
+    best = market.best_worst_performers(market.monthly_returns(bars)).collect()
+    assert {r.ticker: r.best_rank for r in best} == {"A": 2, "B": 2, "C": 1}
+
+
+def test_weekend_quotes_do_not_divide_a_gap(spark):
+    from ledgerline.plans.prices import quote_gaps
+    days = [dt.date(2024, 3, d) for d in (7, 9, 12)]  # Thursday, Saturday, Tuesday
+    quotes = spark.createDataFrame([("A", d) for d in days], "ticker string, trade_date date")
+    assert [tuple(r) for r in quote_gaps(quotes).collect()] == [("A", dt.date(2024, 3, 8), dt.date(2024, 3, 11), 2)]
+
+
+def test_every_external_id_of_a_description_is_found(spark):
+    from ledgerline.plans.tracker_import import xid_tokens
+    # Made-up descriptions.
+    df = spark.createDataFrame([("old Xid: A1 Xid: B2\r\nXid: X12",), (None,)], "description string")
+    assert [r[0] for r in df.select(xid_tokens(F.col("description"))).collect()] == [["A1 Xid: B2", "B2", "X12"], None]
