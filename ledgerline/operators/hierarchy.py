@@ -9,6 +9,7 @@ under a cycle never reach a root, which is how they are told apart from rooted o
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -81,46 +82,42 @@ def closure(nodes: DataFrame, node: str, parent: str, rooted: DataFrame | None =
     return pairs.withColumn("distance", F.col("distance").cast("int"))
 
 
+def subtree_totals(nodes: DataFrame, node: str, parent: str, measures: Sequence[str],
+                   rooted: DataFrame | None = None) -> DataFrame:
+    """Sums of ``measures`` over each rooted node and everything below it, one row per node.
+
+    After k rounds a node holds the sums of its subtree's first 2^k levels and a pointer to its ancestor
+    2^k levels up. A round adds each node's sums to that ancestor's and doubles the pointer, so about
+    log2(depth) rounds of one row per node do, and no ancestor pairs are built.
+    """
+    rooted = rooted if rooted is not None else levels(nodes, node, parent)
+    state = cut_lineage(nodes.select(F.col(node).alias("id"), F.col(parent).alias("up"), *measures).join(
+        rooted.select(F.col(node).alias("id")), "id", "left_semi"))
+    while not state.where(F.col("up").isNotNull()).isEmpty():
+        handed = state.where(F.col("up").isNotNull()).groupBy(F.col("up").alias("id")).agg(
+            *[F.sum(m).alias(f"_{m}") for m in measures])
+        above = state.select(F.col("id").alias("up"), F.col("up").alias("_up"))
+        state = cut_lineage(state.join(handed, "id", "left").join(above, "up", "left").select(
+            "id", F.col("_up").alias("up"),
+            *[(F.col(m) + F.coalesce(f"_{m}", F.lit(0))).alias(m) for m in measures]))
+    return state.select(F.col("id").alias(node), *measures)
+
+
 def unplaced(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     """Nodes no root reaches, with the reason: ``orphan`` or ``cycle``, and the blocking node.
 
-    Orphans sit under a parent id that is not a node; their blocking id is that missing id and is
-    handed down the orphaned subtree level by level. The rest lie on or below a cycle. For them,
-    pointer doubling follows the parent chain 2^k steps at a time while keeping the smallest id
-    passed; after enough doublings every pointer is on the cycle and its minimum is the cycle's.
+    Pointer doubling follows the parent chain 2^k steps at a time while keeping the smallest id
+    passed. In the end a pointer has either stopped at a parent id that is not a node, which makes an
+    orphan blocked by that id, or it circles on a cycle, whose smallest id then blocks the node.
     """
-    ids = nodes.select(F.col(node).alias("id"))
     rooted = levels(nodes, node, parent).select(F.col(node).alias("id"))
-    edges = nodes.select(F.col(node).alias("child"), F.col(parent).alias("parent")).where(
-        F.col("parent").isNotNull())
-    heads = edges.join(ids, edges["parent"] == ids["id"], "left_anti").select(
-        F.col("child").alias("id"), F.col("parent").alias("blocking_id"))
-    frontier = cut_lineage(heads)
-    parts = [frontier]
-    while True:
-        step = cut_lineage(edges.join(frontier, edges["parent"] == frontier["id"])
-                    .select(F.col("child").alias("id"), "blocking_id"))
-        if step.isEmpty():
-            break
-        parts.append(step)
-        frontier = step
-    orphans = parts[0]
-    for p in parts[1:]:
-        orphans = orphans.unionByName(p)
-    orphans = orphans.withColumn("problem", F.lit("orphan"))
-
-    rest = cut_lineage(edges.withColumnRenamed("child", "id")
-                .join(rooted, "id", "left_anti").join(orphans.select("id"), "id", "left_anti"))
-    n = rest.count()
-    if n == 0:
-        cycles = nodes.sparkSession.createDataFrame([], "id bigint, blocking_id bigint, problem string")
-    else:
-        state = rest.select("id", F.col("parent").alias("ptr"), F.least("id", "parent").alias("low"))
-        for _ in range(max(1, math.ceil(math.log2(n))) + 1):
-            nxt = state.select(F.col("id").alias("_id"), F.col("ptr").alias("_ptr"), F.col("low").alias("_low"))
-            state = cut_lineage(state.join(nxt, state["ptr"] == nxt["_id"])
-                         .select("id", F.col("_ptr").alias("ptr"), F.least("low", "_low").alias("low")))
-        on_cycle = state.select(F.col("id").alias("_id"), F.col("low").alias("blocking_id"))
-        cycles = (state.join(on_cycle, state["ptr"] == on_cycle["_id"])
-                  .select("id", "blocking_id", F.lit("cycle").alias("problem")))
-    return orphans.unionByName(cycles).withColumnRenamed("id", node)
+    rest = cut_lineage(nodes.select(F.col(node).alias("id"), F.col(parent).alias("ptr")).join(rooted, "id", "left_anti"))
+    state = rest.withColumn("low", F.least("id", "ptr"))
+    for _ in range(math.ceil(math.log2(max(rest.count(), 1))) + 1):
+        ahead = state.select(F.col("id").alias("ptr"), F.col("ptr").alias("_ptr"), F.col("low").alias("_low"))
+        state = cut_lineage(state.join(ahead, "ptr", "left").select(
+            "id", F.coalesce("_ptr", "ptr").alias("ptr"), F.least("low", "_low").alias("low")))
+    cycle = state.select(F.col("id").alias("ptr"), F.col("low").alias("_low"))
+    return state.join(cycle, "ptr", "left").select(
+        F.col("id").alias(node), F.coalesce("_low", "ptr").alias("blocking_id"),
+        F.when(F.col("_low").isNull(), "orphan").otherwise("cycle").alias("problem"))

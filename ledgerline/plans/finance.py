@@ -129,6 +129,25 @@ def division_scorecard(ledger: DataFrame) -> DataFrame:
     return long.withColumn("rank", F.when(F.col("value").isNotNull(), F.rank().over(w)).cast("int"))
 
 
+def company_overview(ledger: DataFrame, achievement: DataFrame) -> DataFrame:
+    """All divisions together per period, from the loaded ledger and ``target_achievement`` rows.
+
+    Revenue counts towards the achieved share only where the division has a target.
+    """
+    targets = achievement.select("period", "division", "target")
+    joined = ledger.join(targets, ["period", "division"], "left")
+    hours = F.col("billable") + F.col("nonbillable") + F.col("away")
+    sums = joined.groupBy("period").agg(
+        F.count("*").alias("divisions"), F.sum("revenue").alias("revenue"), F.sum("cost").alias("cost"),
+        F.sum("billable").alias("_billable"), F.sum(hours).alias("_hours"), F.sum("target").alias("target"),
+        F.sum(F.when(F.col("target").isNotNull(), F.col("revenue"))).alias("_aimed"))
+    profit = F.col("revenue") - F.col("cost")
+    return sums.select("period", "divisions", "revenue", "cost", profit.alias("profit"),
+                       pct(profit, F.col("revenue")).alias("margin_pct"),
+                       pct(F.col("_billable"), F.col("_hours")).alias("billable_pct"), "target",
+                       pct(F.col("_aimed"), F.col("target")).alias("achievement_pct"))
+
+
 def division_profit_streak_labels(ledger: DataFrame) -> DataFrame:
     """Every division month labelled with its profitable streak and the streak's length."""
     u = unique_ledger(ledger).withColumn("qualifies", (F.col("revenue") - F.col("cost")) > 0)

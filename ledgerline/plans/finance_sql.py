@@ -97,3 +97,15 @@ SELECT year, division, metric, value,
        CAST(CASE WHEN value IS NOT NULL THEN rank() OVER (PARTITION BY year, metric ORDER BY value DESC NULLS LAST) END
             AS INTEGER) AS rank
 FROM long"""
+
+COMPANY_OVERVIEW_SQL = f"""
+WITH t AS (SELECT DISTINCT ON (period, division) period, division, target FROM revenue_targets),
+s AS (SELECT u.period, count(*) AS divisions, sum(u.revenue) AS revenue, sum(u.cost) AS cost, sum(u.billable) AS billable,
+             sum(u.billable + u.nonbillable + u.away) AS hours, sum(t.target) AS target,
+             sum(u.revenue) FILTER (t.target IS NOT NULL) AS aimed
+      FROM {U} u LEFT JOIN t USING (period, division) GROUP BY u.period)
+SELECT period, divisions, CAST(revenue AS BIGINT) AS revenue, CAST(cost AS BIGINT) AS cost,
+       CAST(revenue - cost AS BIGINT) AS profit, {pct_sql('revenue - cost', 'revenue')} AS margin_pct,
+       {pct_sql('billable', 'hours')} AS billable_pct, CAST(target AS BIGINT) AS target,
+       {pct_sql('aimed', 'target')} AS achievement_pct
+FROM s"""

@@ -199,6 +199,25 @@ def load_ledger_job(spark: SparkSession, tables_dir: str, out_dir: str) -> DataF
     return spark.read.parquet(f"{out_dir}/ledger")
 
 
+def finance_dashboard_job(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Rebuild the ledger, its violations and every finance report, then the company overview.
+
+    The reports read the ledger table just written, so all of them rest on the same figures.
+    """
+    ledger = load_ledger_job(spark, tables_dir, out_dir)
+    targets = Tables(spark, tables_dir).revenue_targets
+    reports_of_ledger = {
+        "profit_and_loss": finance.profit_and_loss(ledger), "profit_margin": finance.profit_margin(ledger),
+        "productivity": finance.productivity(ledger), "target_achievement": finance.target_achievement(ledger, targets),
+        "cumulative_financials": finance.cumulative_financials(ledger),
+        "division_scorecard": finance.division_scorecard(ledger)}
+    for name, report in reports_of_ledger.items():
+        write_table(report, f"{out_dir}/{name}")
+    achievement = spark.read.parquet(f"{out_dir}/target_achievement")
+    write_table(finance.company_overview(ledger, achievement), f"{out_dir}/company_overview")
+    return spark.read.parquet(f"{out_dir}/company_overview")
+
+
 def read_issue_documents(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Landed issue documents with the declared nested schema; JSON pages are read the same way."""
     prepare(spark)
@@ -243,6 +262,10 @@ def load_ledger_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_ledger_job(spark, tables_dir, job_folder(spark, "load_ledger", tables_dir))
 
 
+def finance_dashboard_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return finance_dashboard_job(spark, tables_dir, job_folder(spark, "finance_dashboard", tables_dir))
+
+
 def load_tracker_issues_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     from ledgerline.sources.tables import table_path
     return load_tracker_issues_job(spark, table_path(tables_dir, "tracker_issues"),

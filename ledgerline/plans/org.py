@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.numbers import pct
-from ledgerline.operators.hierarchy import closure, levels, unplaced
+from ledgerline.operators.hierarchy import closure, levels, subtree_totals, unplaced
 from ledgerline.sources.tables import Tables
 
 ID, PARENT = "employee_id", "manager_id"
@@ -41,33 +41,29 @@ def ancestor_chain(employees: DataFrame) -> DataFrame:
     return pairs.unionByName(closing)
 
 
-def _team(employees: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Team size and budget below each manager, pre-aggregated per task before the shuffle, so the
-    root, which every pair includes, is never a hot key."""
-    sal = employees.select(F.col(ID).alias("descendant_id"), F.coalesce("salary", F.lit(0)).alias("_salary"))
-    return (pairs.join(sal, "descendant_id")
-            .groupBy("ancestor_id")
-            .agg(F.count(F.lit(1)).alias("team_size"), F.sum("_salary").cast("bigint").alias("team_budget")))
+def _budgets(employees: DataFrame, walk: DataFrame) -> DataFrame:
+    """Head count and salaries of each rooted employee's subtree, the employee included."""
+    measured = employees.select(ID, PARENT, F.lit(1).cast("bigint").alias("people"),
+                                F.coalesce("salary", F.lit(0)).cast("bigint").alias("budget"))
+    return subtree_totals(measured, ID, PARENT, ["people", "budget"], walk)
 
 
 def subtree_rollup(employees: DataFrame) -> DataFrame:
     """Level, team size below and salary budget of the whole subtree including the employee."""
     walk = org_walk(employees)
-    lv = org_levels(employees, walk)
-    team = _team(employees, org_closure(employees, walk)).withColumnRenamed("ancestor_id", ID)
-    people = employees.select(ID, "employee_name", F.coalesce("salary", F.lit(0)).alias("_own"))
-    out = lv.join(people, ID).join(team, ID, "left")
-    return out.select(ID, "employee_name", "level",
-                      F.coalesce("team_size", F.lit(0)).cast("bigint").alias("team_size"),
-                      (F.col("_own") + F.coalesce("team_budget", F.lit(0))).cast("bigint").alias("budget"))
+    out = org_levels(employees, walk).join(employees.select(ID, "employee_name"), ID).join(_budgets(employees, walk), ID)
+    return out.select(ID, "employee_name", "level", (F.col("people") - 1).alias("team_size"), "budget")
 
 
 def subordinate_detail(employees: DataFrame) -> DataFrame:
     """Every manager-subordinate pair with the manager's team size and budget, manager excluded."""
-    pairs = org_closure(employees)
-    team = _team(employees, pairs)
+    walk = org_walk(employees)
+    own = employees.select(ID, F.coalesce("salary", F.lit(0)).alias("_own"))
+    team = _budgets(employees, walk).join(own, ID).select(
+        F.col(ID).alias("ancestor_id"), (F.col("people") - 1).alias("team_size"),
+        (F.col("budget") - F.col("_own")).alias("team_budget"))
     sal = employees.select(F.col(ID).alias("descendant_id"), F.col("salary").alias("subordinate_salary"))
-    out = pairs.join(sal, "descendant_id").join(team, "ancestor_id")
+    out = org_closure(employees, walk).join(sal, "descendant_id").join(team, "ancestor_id")
     return out.select(F.col("ancestor_id").alias("manager_id"), F.col("descendant_id").alias("subordinate_id"),
                       "distance", "subordinate_salary", "team_size", "team_budget")
 

@@ -18,7 +18,7 @@ from ledgerline.functions.text import clean_text, json_field_list, json_field_te
 from ledgerline.operators.hierarchy import cut_lineage, levels
 from ledgerline.operators.relational import latest_per_key
 from ledgerline.operators.streaks import label_global_streaks
-from ledgerline.operators.timeseries import day_spine
+from ledgerline.operators.timeseries import day_spine, month_spine
 from ledgerline.session import job_folder
 from ledgerline.sources.sinks import read_csv_version, write_csv_version
 from ledgerline.sources.tables import Tables
@@ -218,6 +218,29 @@ def project_rollup_issue_counts(projects: DataFrame, issues: DataFrame) -> DataF
                       F.coalesce("subtree_open", zero).cast("bigint").alias("subtree_open"))
 
 
+def issue_backlog(issues: DataFrame, last_month: dt.date = dt.date(2024, 12, 1)) -> DataFrame:
+    """Issues opened, closed and still open per project and month, up to ``last_month``.
+
+    Every issue becomes up to three dated events, counted per project and month: opened, closed, and
+    gone from the backlog, which is never before it was opened. Running sums then give what is open.
+    """
+    cur = latest_issues(issues).select(
+        F.col("project.id").alias("project_id"), F.to_date(iso_instant(F.col("created_on"))).alias("opened"),
+        F.to_date(iso_instant(F.col("closed_on"))).alias("closed")).where("opened is not null")
+    gone = F.when(F.col("closed").isNotNull(), F.greatest("opened", "closed"))
+    events = cur.select("project_id", F.explode(F.array(*[
+        F.struct(F.lit(kind).alias("kind"), F.trunc(day, "month").alias("month_start"))
+        for kind, day in (("opened", F.col("opened")), ("closed", F.col("closed")), ("gone", gone))])).alias("e"))
+    counts = events.groupBy("project_id", "e.month_start").agg(
+        *[F.count(F.when(F.col("e.kind") == kind, 1)).alias(kind) for kind in ("opened", "closed", "gone")])
+    first = counts.where("opened > 0").groupBy("project_id").agg(F.min("month_start").alias("first"))
+    months = month_spine(first, "first", F.lit(last_month), ["project_id"]).join(counts, ["project_id", "month_start"], "left")
+    months = months.na.fill(0, ["opened", "closed", "gone"])
+    so_far = Window.partitionBy("project_id").orderBy("month_start").rowsBetween(Window.unboundedPreceding, 0)
+    return months.select("project_id", "month_start", "opened", "closed",
+                         F.sum(F.col("opened") - F.col("gone")).over(so_far).alias("open_at_end"))
+
+
 def issue_days(issues: DataFrame) -> DataFrame:
     """Issue-creation series: one row per UTC day with at least one issue, and its count."""
     day = F.to_date(iso_instant(F.col("created_on")))
@@ -379,3 +402,7 @@ def issue_report_report(spark, tables_dir):
     folder = job_folder(spark, "issue_report", tables_dir)
     write_csv_version(report, folder)
     return read_csv_version(spark, folder, report.schema)
+
+
+def issue_backlog_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return issue_backlog(Tables(spark, tables_dir).tracker_issues)

@@ -142,3 +142,15 @@ SELECT id, {ts('created_on')} AS created_at, {ts('updated_on')} AS updated_at, {
        {shown('closed_on')} AS closed_display,
        (epoch_us({ts('closed_on')}) - epoch_us({ts('created_on')})) / 3.6e9 AS open_hours
 FROM {CUR}"""
+
+ISSUE_BACKLOG_SQL = f"""
+WITH i AS (SELECT project.id AS project_id, CAST({ts('created_on')} AS DATE) AS opened, CAST({ts('closed_on')} AS DATE) AS closed
+           FROM {CUR} WHERE {ts('created_on')} IS NOT NULL),
+f AS (SELECT project_id, date_trunc('month', min(opened)) AS lo FROM i GROUP BY 1),
+m AS (SELECT project_id, CAST(unnest(generate_series(lo, DATE '2024-12-01', INTERVAL 1 MONTH)) AS DATE) AS month_start FROM f)
+SELECT m.project_id, m.month_start,
+       count(*) FILTER (date_trunc('month', i.opened) = m.month_start) AS opened,
+       count(*) FILTER (date_trunc('month', i.closed) = m.month_start) AS closed,
+       count(*) FILTER (i.opened <= last_day(m.month_start) AND NOT coalesce(i.closed <= last_day(m.month_start), false))
+         AS open_at_end
+FROM m JOIN i USING (project_id) GROUP BY ALL"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import calendar_age, day_first_date, display_time, iso_instant
 from ledgerline.functions.numbers import pct
-from ledgerline.operators.hierarchy import closure, levels, unplaced
+from ledgerline.operators.hierarchy import closure, levels, subtree_totals, unplaced
 from ledgerline.operators.recurrence import iterate_states
 from ledgerline.operators.streaks import label_global_streaks, label_streaks
 from ledgerline.operators.timeseries import asof_latest, forward_fill
@@ -96,6 +96,18 @@ def test_unplaced_nodes_are_orphans_or_cycles(spark):
                    32: ("cycle", 30), 33: ("cycle", 30)}
 
 
+def test_tree_work_on_a_long_chain(spark):
+    """A chain of 3,000 nodes below a root, and an orphaned one of the same length."""
+    n = 3000
+    rooted = spark.range(1, n + 1).selectExpr("id", "IF(id = 1, NULL, id - 1) AS parent", "id AS amount")
+    orphaned = spark.range(n + 2, 2 * n + 2).selectExpr("id", "id - 1 AS parent", "id AS amount")
+    nodes = rooted.union(orphaned)
+    got = {r.id: r.amount for r in subtree_totals(nodes, "id", "parent", ["amount"]).collect()}
+    assert got == {i: (n + i) * (n - i + 1) // 2 for i in range(1, n + 1)}
+    reasons = {(r.problem, r.blocking_id) for r in unplaced(nodes, "id", "parent").collect()}
+    assert reasons == {("orphan", n + 1)}
+
+
 def test_recurrence_reproduces_a_seeded_sequence(spark):
     seeds = spark.createDataFrame([(1, 0, 1)], "k int, a long, b long")
     out = iterate_states(seeds, ["k"], {"a": F.col("a"), "b": F.col("b")},
