@@ -33,3 +33,21 @@ months AS (
 SELECT portfolio, year, month, round((exp(growth) - 1) * 100, 6) AS return_pct,
        100 * exp(sum(growth) OVER (PARTITION BY portfolio ORDER BY year, month)) AS index_value
 FROM months"""
+
+# The close known on a day: over all earlier trade dates, the latest one whose newest delivery by then has a price.
+VALUATION_RESTATEMENTS_SQL = f"""{WITH_DAILY},
+known AS (
+  SELECT s.ticker, s.date, q.trade_date, arg_max(struct_pack(c := q.close), q.received_at).c AS close
+  FROM spine s JOIN starts ON starts.ticker = s.ticker
+  JOIN quotes q ON q.ticker = s.ticker AND q.trade_date BETWEEN starts.s AND s.date
+    AND q.received_at < CAST(s.date + INTERVAL 1 DAY AS TIMESTAMP)
+  GROUP BY ALL),
+first_closes AS (
+  SELECT ticker, date, CAST(round(CAST(arg_max(close, trade_date) AS DECIMAL(24,8)), 2) AS DECIMAL(10,2)) AS first_close
+  FROM known WHERE close IS NOT NULL GROUP BY ALL),
+v AS (
+  SELECT d.portfolio, d.date, sum(d.shares * f.first_close) AS first_value, sum(d.portfolio_value) AS final_value,
+         count(DISTINCT d.ticker) FILTER (f.first_close IS DISTINCT FROM d.closing_price) AS tickers
+  FROM daily d LEFT JOIN first_closes f USING (ticker, date) GROUP BY ALL)
+SELECT portfolio, date, first_value, final_value, final_value - first_value AS difference, tickers
+FROM v WHERE first_value IS DISTINCT FROM final_value"""

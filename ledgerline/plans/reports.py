@@ -148,11 +148,13 @@ def quarterly_returns(daily: DataFrame | None, starts: DataFrame | None = None)
          .alias("running_start"))
 
 
-def value_change(daily: DataFrame | None, month_end: DataFrame | None = None,
-                 year_end: DataFrame | None = None) -> DataFrame:
-    """Monthly and yearly value with the change from the portfolio's preceding period row."""
+def value_change(daily: DataFrame | None, month_end: DataFrame | None = None) -> DataFrame:
+    """Monthly and yearly value with the change from the portfolio's preceding period row.
+
+    Lots never expire, so a year ends with the value of its last month.
+    """
     month_end = month_end if month_end is not None else period_end_value(daily, "month")
-    year_end = year_end if year_end is not None else period_end_value(daily, "year")
+    year_end = month_end.groupBy("portfolio", "year").agg(F.max_by("month_end_value", "month").alias("year_end_value"))
     m = month_end.select(
         "portfolio", F.lit("month").alias("grain"), F.make_date("year", "month", F.lit(1)).alias("period_start"),
         F.col("month_end_value").alias("value"))
@@ -169,6 +171,15 @@ def value_change(daily: DataFrame | None, month_end: DataFrame | None = None,
                       .alias("change_pct"))
 
 
+def restated_month_ends(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Month-end values that an earlier run lacked or valued differently, with its value."""
+    key = ["portfolio", "year", "month"]
+    earlier = before.select(*key, F.col("month_end_value").alias("previous_value"), F.lit(True).alias("_known"))
+    joined = after.join(earlier, key, "left")
+    return joined.where(F.col("_known").isNull() | ~F.col("previous_value").eqNullSafe(F.col("month_end_value"))).select(
+        *key, "previous_value", "month_end_value")
+
+
 def dividend_yield(daily: DataFrame | None, yearly: DataFrame | None = None,
                    year_end: DataFrame | None = None) -> DataFrame:
     """Dividends received in the year over the year-end value, per portfolio."""
@@ -208,9 +219,10 @@ def portfolio_daily_totals(daily: DataFrame) -> DataFrame:
          .agg(F.sum("_v").cast("decimal(31,2)").alias("total_value"),
               F.sum("_d").cast("decimal(31,2)").alias("dividends"),
               F.count(F.lit(1)).alias("positions")))
-    all_value = F.sum("total_value").over(Window.partitionBy("date"))
-    return t.select("portfolio", "date", "total_value", "dividends", "positions",
-                    pct(F.col("total_value"), all_value, scale=2, places=4, precision=14).alias("share_of_all_pct"))
+    # Summed per date within each task first: a window would gather all portfolios of a date in one.
+    everyone = t.groupBy("date").agg(F.sum("total_value").alias("_all"))
+    return t.join(everyone, "date").select("portfolio", "date", "total_value", "dividends", "positions",
+                    pct(F.col("total_value"), F.col("_all"), scale=2, places=4, precision=14).alias("share_of_all_pct"))
 
 
 def daily_totals(daily: DataFrame) -> DataFrame:
@@ -274,19 +286,19 @@ def lot_holding_age(hold: DataFrame, as_of: dt.date = END_DATE) -> DataFrame:
                     F.datediff(a, F.col("lot_date")).cast("int").alias("held_days")))
 
 
-def value_projection(daily: DataFrame, years: int = 5) -> DataFrame:
+def value_projection(year_end: DataFrame, yearly: DataFrame, years: int = 5) -> DataFrame:
     """Project each portfolio's value forward ``years`` years from its latest year end.
 
+    ``year_end`` holds the year-end values and ``yearly`` the dividends of each portfolio and year.
+
     Seeds: the latest year-end value, the mean yearly growth of year-end values (excluding
     dividends) and the latest dividend yield. Each year the value grows and the dividends it pays
     are reinvested: value' = value × (1 + growth + yield), dividends' = value × yield.
     """
-    ye = period_end_value(daily, "year")
     w = Window.partitionBy("portfolio").orderBy("year")
-    ye = ye.withColumn("_g", F.try_divide(F.col("year_end_value").cast("double"),
+    ye = year_end.withColumn("_g", F.try_divide(F.col("year_end_value").cast("double"),
                                           F.lag("year_end_value").over(w).cast("double")) - 1)
-    divs = dividend_summary(daily).select("portfolio", "year", "dividends")
-    j = ye.join(divs, ["portfolio", "year"], "left")
+    j = ye.join(yearly, ["portfolio", "year"], "left")
     seeds = (j.groupBy("portfolio")
              .agg(F.max_by("year", "year").alias("year"), F.max_by("year_end_value", "year").alias("value"),
                   F.coalesce(F.avg("_g"), F.lit(0.0)).alias("growth"),
@@ -455,8 +467,7 @@ def quarterly_returns_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def value_change_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return value_change(None, period_end_value_from_feeds(t.quotes, t.dividends, t.lots, "month"),
-                        period_end_value_from_feeds(t.quotes, t.dividends, t.lots, "year"))
+    return value_change(None, period_end_value_from_feeds(t.quotes, t.dividends, t.lots, "month"))
 
 
 def dividend_yield_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -501,7 +512,9 @@ def lot_holding_age_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def value_projection_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return value_projection(_daily(spark, tables_dir))
+    t = Tables(spark, tables_dir)
+    return value_projection(period_end_value_from_feeds(t.quotes, t.dividends, t.lots, "year"),
+                            yearly_dividends_from_feeds(t.quotes, t.dividends, t.lots, "portfolio"))
 
 
 def period_start_values_report(spark: SparkSession, tables_dir: str) -> DataFrame:

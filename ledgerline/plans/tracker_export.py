@@ -148,31 +148,37 @@ def journal_report(issues: DataFrame, statuses: DataFrame) -> DataFrame:
 
 
 def time_in_status(issues: DataFrame, statuses: DataFrame, open_until: str = OPEN_UNTIL) -> DataFrame:
-    """Seconds each issue spent in each status, from creation and its status-change history."""
+    """Seconds each issue spent in each status, from creation and its status-change history.
+
+    An issue's history stays an array in its own row: changes are sorted there, and each lasts until
+    the next one or until the issue was closed. Only the finished spans become rows.
+    """
+    def changes(journal):
+        placed = F.transform(F.coalesce(journal["details"], F.array()), lambda d, i: F.struct(d.alias("d"), i.alias("i")))
+        at = iso_instant(journal["created_on"])
+        return F.transform(
+            F.filter(placed, lambda p: (p["d"]["property"] == "attr") & (p["d"]["name"] == "status_id")),
+            lambda p: F.struct(at.isNull().alias("undated"), at.alias("t"), journal["id"].alias("journal"),
+                               p["i"].alias("place"), p["d"]["old_value"].alias("old"), p["d"]["new_value"].alias("new")))
+
     cur = latest_issues(issues).select(
-        "id", F.col("status.id").cast("string").alias("current"), iso_instant(F.col("created_on")).alias("created"),
-        iso_instant(F.col("closed_on")).alias("closed"), "journals").where(F.col("created").isNotNull())
-    j = cur.select("id", F.explode("journals").alias("j"))
-    changes = (j.select("id", F.col("j.id").alias("jid"), iso_instant(F.col("j.created_on")).alias("t"),
-                        F.posexplode("j.details").alias("dpos", "d"))
-               .where(_status_change())
-               .select("id", "jid", "t", "dpos", F.col("d.old_value").alias("old"), F.col("d.new_value").alias("new")))
-    order = [F.col("t").asc_nulls_last(), F.col("jid"), F.col("dpos")]
-    first = (changes.withColumn("_rn", F.row_number().over(Window.partitionBy("id").orderBy(*order)))
-             .where(F.col("_rn") == 1).select("id", F.col("old").alias("first_old"), F.lit(True).alias("_changed")))
-    created = (cur.join(first, "id", "left")
-               .select("id", F.col("created").alias("t"), F.lit(0).alias("kind"), F.lit(None).cast("bigint").alias("jid"),
-                       F.lit(None).cast("int").alias("dpos"),
-                       F.when(F.col("_changed"), F.col("first_old")).otherwise(F.col("current")).alias("status")))
-    moves = changes.where(F.col("t").isNotNull()).select("id", "t", F.lit(1).alias("kind"), "jid", "dpos",
-                                                         F.col("new").alias("status"))
-    events = created.unionByName(moves)
-    w = Window.partitionBy("id").orderBy("t", "kind", "jid", "dpos")
-    ends = cur.select("id", F.coalesce("closed", iso_instant(F.lit(open_until))).alias("_end"))
-    timed = events.join(ends, "id").withColumn("_next", F.coalesce(F.lead("t").over(w), F.col("_end")))
-    secs = (F.unix_seconds("_next") - F.unix_seconds("t")).alias("seconds")
-    per = timed.select(F.col("id").alias("issue_id"), "status", secs)
-    named = _status_text("status", statuses, per, "status_name")
+        F.col("id").alias("issue_id"), F.col("status.id").cast("string").alias("current"),
+        iso_instant(F.col("created_on")).alias("created"),
+        F.coalesce(iso_instant(F.col("closed_on")), iso_instant(F.lit(open_until))).alias("until"),
+        F.array_sort(F.flatten(F.transform(F.coalesce("journals", F.array()), changes))).alias("changes"))
+    first = F.when(F.size("changes") > 0, F.get("changes", F.lit(0))["old"]).otherwise(F.col("current"))
+    dated = F.transform(F.filter("changes", lambda c: ~c["undated"]), lambda c: F.struct(
+        c["t"].alias("t"), F.lit(1).alias("kind"), c["journal"].alias("journal"), c["place"].alias("place"),
+        c["new"].alias("status")))
+    created = F.struct(F.col("created").alias("t"), F.lit(0).alias("kind"), F.lit(None).cast("bigint").alias("journal"),
+                       F.lit(None).cast("int").alias("place"), first.alias("status"))
+    events = cur.where("created is not null").select(
+        "issue_id", "until", F.array_sort(F.concat(F.array(created), dated)).alias("events"))
+    spans = events.select("issue_id", F.explode(F.transform("events", lambda e, i: F.struct(
+        e["status"].alias("status"),
+        (F.unix_seconds(F.coalesce(F.get("events", i + 1)["t"], F.col("until"))) - F.unix_seconds(e["t"])).alias("seconds"))))
+        .alias("span")).select("issue_id", "span.*")
+    named = _status_text("status", statuses, spans, "status_name")
     return (named.groupBy("issue_id", F.col("status_name").alias("status"))
             .agg(F.sum("seconds").cast("bigint").alias("seconds")))
 

@@ -138,7 +138,14 @@ IMPORT_ROWS = T.StructType([
     T.StructField("estimated_hours", T.StringType()),
 ])
 
+IMPORT_FILES = T.StructType([
+    T.StructField("file_id", T.LongType()),
+    T.StructField("file_name", T.StringType()),
+    T.StructField("content", T.StringType()),
+])
+
 TABLES = {
+    "import_files": IMPORT_FILES,
     "quotes": QUOTES,
     "dividends": DIVIDENDS,
     "securities": SECURITIES,

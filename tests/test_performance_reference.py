@@ -2,7 +2,7 @@
 
 import pytest
 
-from ledgerline.plans import finance_sql, jobs, performance, performance_sql, tracker_export, tracker_sql
+from ledgerline.plans import finance_sql, jobs, performance, performance_sql, restatements, tracker_export, tracker_sql
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -18,3 +18,10 @@ CASES = [
 def test_matches_reference_sql(spark, request, folder, job, sql):
     tables_dir = request.getfixturevalue(folder)
     assert_same_rows(job(spark, tables_dir), tables_dir, sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0001", "odd"])
+def test_restatements_match_reference_sql(spark, request, folder):
+    tables_dir = request.getfixturevalue(folder)
+    assert_same_rows(restatements.valuation_restatements_report(spark, tables_dir), tables_dir,
+                     performance_sql.VALUATION_RESTATEMENTS_SQL)

@@ -55,3 +55,12 @@ def test_approximate_quantiles_stay_within_rank_bounds(spark, odd):
             slack = max(1, math.ceil(0.01 * n))
             lo, hi = max(1, exact - slack), min(n, exact + slack)
             assert values[lo - 1] <= q <= values[hi - 1]
+
+
+def test_projection_grows_by_growth_and_reinvested_dividends(spark):
+    year_end = spark.createDataFrame([("A", 2023, 100), ("A", 2024, 110), ("B", 2024, None)],
+                                     "portfolio string, year int, year_end_value long")
+    yearly = spark.createDataFrame([("A", 2023, 3), ("A", 2024, 11)], "portfolio string, year int, dividends long")
+    rows = reports.value_projection(year_end, yearly, years=2).where("step > 0").orderBy("step").collect()
+    assert [(r.portfolio, r.year, r.projected_value, r.projected_dividends) for r in rows] == [
+        ("A", 2025, 132.0, 11.0), ("A", 2026, 158.4, 13.2)]
