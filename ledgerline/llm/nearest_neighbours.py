@@ -21,7 +21,8 @@ from ledgerline.llm.staging import read_corpus_table, staged
 
 @dataclass(frozen=True)
 class Search:
-    """``visited`` is how many vectors a query meets in each table at least, if there are as many.
+    """A query meets at least ``visited`` vectors in each table, if there are as many, and at least
+    ``share`` of all: in a growing table the nearest ones spread over more vectors.
 
     ``block`` is the number of vectors that one task compares at a time.
     """
@@ -29,6 +30,7 @@ class Search:
     neighbours: int = 20
     tables: int = 8
     visited: int = 4000
+    share: float = 0.05
     block: int = 8000
 
 
@@ -125,7 +127,8 @@ def nearest(vectors: DataFrame, is_query: Column, search: Search = Search()) ->
             for table in range(search.tables):
                 order = np.argsort(-_axis_scores(rotated(unit, table)), axis=1, kind="stable")
                 met = np.cumsum(counts[table][order], axis=1)
-                needed = (met < search.visited).sum(axis=1) + 1
+                least = max(search.visited, search.share * counts[table].sum())
+                needed = (met < least).sum(axis=1) + 1
                 for query, vector, near, n in zip(batch["vec_id"], batch["vector"], order, needed):
                     wanted = near[:n][counts[table][near[:n]] > 0]
                     shared: dict[tuple[int, int], list[int]] = {}

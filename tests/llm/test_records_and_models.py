@@ -71,6 +71,18 @@ def test_neighbours_against_all_vectors(spark):
     assert nearest_neighbours.nearest(usable.limit(0), F.lit(True)).count() == 0
 
 
+def test_neighbours_are_found_however_large_the_table(spark):
+    vectors = np.random.default_rng(6).normal(size=(20000, 31))
+    embeddings = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    search = nearest_neighbours.Search(visited=100)
+    rows = nearest_neighbours.nearest(nearest_neighbours.usable_vectors(embeddings), F.col("vec_id") % 200 == 0, search).collect()
+    found = {(r["query_id"], r["vec_id"]) for r in rows}
+    scores = vectors[::200] @ vectors.T
+    scores[np.arange(100), np.arange(0, 20000, 200)] = -np.inf
+    true = {(200 * q, int(i)) for q, best in enumerate(np.argsort(-scores, axis=1)[:, :20]) for i in best}
+    assert len(found & true) >= 0.9 * len(true)
+
+
 def test_languages_and_toxicity_are_learned(spark):
     # Made-up words: two languages of their own syllables, and one insult.
     chance = random.Random(3)
