@@ -14,7 +14,6 @@ from ledgerline.llm.staging import DOCUMENT_KEY, join_documents, keyed, read_cor
 
 WINDOW = 3
 LINE_STARTS = r"(?<=\n)(?=[^\n])|(?<=[.!?] )(?=\S)"
-LEAST_LENGTH = 60  # characters: shorter windows are lists, headings or table rows that recur by nature
 
 
 def lines(text: str = "text") -> Column:
@@ -29,16 +28,14 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     first is part of it, so a line repeated over and over is cut down to its first three or more.
     """
     split = docs.select(*DOCUMENT_KEY, lines().alias("lines"))
-    lengths = split.withColumn("hashes", F.transform(
-        "lines", lambda line: F.struct(F.xxhash64(F.trim(line)).alias("hash"), F.length(line).alias("length"))))
+    hashed = split.withColumn("hashes", F.transform("lines", lambda line: F.xxhash64(F.trim(line))))
 
     def window(line: Column, i: Column) -> Column:
         second, third = (F.get("hashes", i + F.lit(k)) for k in (1, 2))
-        return F.when(line["length"] + second["length"] + third["length"] >= LEAST_LENGTH,
-                      F.xxhash64(line["hash"], second["hash"], third["hash"]))
+        return F.when(third.isNotNull(), F.xxhash64(line, second, third))
 
     # The outer form keeps the optimizer from copying the array's expression into a filter.
-    windows = lengths.select(*DOCUMENT_KEY, F.posexplode_outer(F.transform("hashes", window)).alias("position", "window"))
+    windows = hashed.select(*DOCUMENT_KEY, F.posexplode_outer(F.transform("hashes", window)).alias("position", "window"))
     windows = staged(windows.where("window is not null"), "line-windows")
     place = F.struct(*DOCUMENT_KEY, "position")
     first = (windows.groupBy("window").agg(F.min(place).alias("first"), F.max(place).alias("last"))

@@ -110,3 +110,10 @@ def test_repeated_passages_stay_once(spark, odd_docs):
             (302, "")} <= got
     assert set(map(tuple, odd_docs.select("doc_id", "text").collect())) <= got
     assert line_dedup.dedup_lines(docs.limit(0)).count() == 0
+
+
+def test_repeated_passages_of_short_lines_stay_once(spark):
+    passage = "".join(f"No {i}! " for i in range(40))
+    docs = spark.createDataFrame([(1, f"One. {passage}Two."), (2, f"Three. {passage}Four.")], "doc_id long, text string")
+    got = {r["doc_id"]: r["text"] for r in line_dedup.dedup_lines(docs).collect()}
+    assert got == {1: f"One. {passage}Two.", 2: "Three. Four."}
