@@ -1,7 +1,7 @@
 """Removing passages of three or more lines that occurred earlier in the corpus.
 
 A line ends at a line break or after a sentence, so prose whose paragraphs are single long lines is
-covered as well. Every three consecutive lines are a window, windows overlap, and all occurrences of a
+covered as well. Lines are compared without the white space around them. Every three consecutive lines are a window, windows overlap, and all occurrences of a
 window but the first are removed by merging the positions that they cover.
 """
 
@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from ledgerline.llm.staging import DOCUMENT_KEY, join_documents, keyed, read_corpus_table, staged
 
 WINDOW = 3
-LINE_STARTS = r"(?<=\n)(?=[^\n])|(?<=[.!?] )(?=\S)"
+LINE_STARTS = r"(?<=\n)(?=[^\S\n]*\S)|(?<=[.!?] )(?=\S)"
+WHITE_SPACE = " \t\r\n\f\x0b"
 
 
 def lines(text: str = "text") -> Column:
@@ -28,7 +29,7 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     first is part of it, so a line repeated over and over is cut down to its first three or more.
     """
     split = docs.select(*DOCUMENT_KEY, lines().alias("lines"))
-    hashed = split.withColumn("hashes", F.transform("lines", lambda line: F.xxhash64(F.trim(line))))
+    hashed = split.withColumn("hashes", F.transform("lines", lambda line: F.xxhash64(F.trim(line, F.lit(WHITE_SPACE)))))
 
     def window(line: Column, i: Column) -> Column:
         second, third = (F.get("hashes", i + F.lit(k)) for k in (1, 2))

@@ -117,3 +117,12 @@ def test_repeated_passages_of_short_lines_stay_once(spark):
     docs = spark.createDataFrame([(1, f"One. {passage}Two."), (2, f"Three. {passage}Four.")], "doc_id long, text string")
     got = {r["doc_id"]: r["text"] for r in line_dedup.dedup_lines(docs).collect()}
     assert got == {1: f"One. {passage}Two.", 2: "Three. Four."}
+
+
+def test_passages_repeat_whatever_their_line_breaks(spark):
+    lines = [f"Line {i} of a passage that several texts share" for i in range(3)]
+    texts = ["Start\n" + "\n".join(lines), "\n".join(["A", *lines, "B"]), "\n\n".join(["C", *lines, "D"]),
+             "\r\n\r\n".join(["E", *lines, "F"]), "\n \n".join(["G", *lines, "H"])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = [r["text"] for r in line_dedup.dedup_lines(docs).orderBy("doc_id").collect()]
+    assert got == [texts[0], "A\nB", "C\n\nD", "E\r\n\r\nF", "G\n \nH"]
