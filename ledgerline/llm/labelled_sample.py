@@ -12,12 +12,19 @@ BUCKETS = 1 << 30
 
 
 def fit_on_sample(rows: DataFrame, max_rows: int, fit: Callable[[pd.DataFrame], pd.DataFrame],
-                  schema: str) -> DataFrame:
+                  schema: str, each: str | None = None) -> DataFrame:
     """What ``fit`` returns for about ``max_rows`` of ``rows``, or for all if there are no more.
 
+    With ``each``, that many distinct rows are drawn for every value of this column, so that rare ones
+    are learned too.
+
     Rows are chosen by a hash of their values, so every run fits the same ones, and only they move to
     the one task that runs ``fit``. It gets them in an order of its own: fits should sort them.
     """
-    share = min(1.0, max_rows / max(rows.count(), 1))
     place = F.pmod(F.xxhash64(F.lit("sample"), *rows.columns), F.lit(BUCKETS))
+    if each is not None:
+        shares = rows.groupBy(each).agg((F.lit(max_rows) / F.approx_count_distinct(place)).alias("_share"))
+        chosen = rows.join(F.broadcast(shares), each).where(place < F.col("_share") * BUCKETS)
+        return chosen.select(*rows.columns).distinct().groupBy().applyInPandas(fit, schema)
+    share = min(1.0, max_rows / max(rows.count(), 1))
     return rows.where(place < F.lit(int(share * BUCKETS))).groupBy().applyInPandas(fit, schema)

@@ -30,7 +30,7 @@ KNOWN_WORDS = 400_000
 
 @dataclass(frozen=True)
 class Training:
-    """``max_rows`` bounds the sample of labelled texts that one task fits."""
+    """``max_rows`` bounds the labelled texts of each language in the sample that one task fits."""
 
     max_rows: int = 400
     epochs: int = 3
@@ -151,7 +151,7 @@ class LanguageModel:
 
 def fit_languages(labelled: DataFrame, training: Training = Training(), text: str = "text",
                   lang: str = "lang") -> LanguageModel:
-    """A model fitted on about ``training.max_rows`` of the rows that have both a text and a language."""
+    """A model fitted on about ``training.max_rows`` texts of each language, from rows that have both."""
     rows = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull()).select(
         F.col(text).alias("text"), F.col(lang).alias("lang"))
 
@@ -163,7 +163,7 @@ def fit_languages(labelled: DataFrame, training: Training = Training(), text: st
                              "transitions": [t.tobytes() for t in transitions]})
 
     # One row for each language: half a megabyte of weights.
-    fitted = fit_on_sample(rows, training.max_rows, fit, "lang string, weights binary, transitions binary")
+    fitted = fit_on_sample(rows, training.max_rows, fit, "lang string, weights binary, transitions binary", "lang")
     parts = fitted.toPandas().sort_values("lang")
     if parts.empty:
         return LanguageModel([], np.zeros((DIMENSIONS, 0), np.float32), np.zeros((0, 0)))

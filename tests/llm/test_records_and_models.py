@@ -83,6 +83,14 @@ def test_neighbours_are_found_however_large_the_table(spark):
     assert len(found & true) >= 0.9 * len(true)
 
 
+def test_rare_languages_are_learned(spark):
+    # Made-up texts: one in a thousand is in the rare language.
+    rows = [(i, f"kari miro {i} rokami", "xx") for i in range(5000)] + [(5000 + i, f"üselt ongelt {i}", "yy") for i in range(5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language_id.fit_languages(docs, language_id.Training(max_rows=50))
+    assert model.languages == ["xx", "yy"]
+
+
 def test_languages_and_toxicity_are_learned(spark):
     # Made-up words: two languages of their own syllables, and one insult.
     chance = random.Random(3)
