@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from ledgerline.llm.labelled_sample import fit_on_sample
 from ledgerline.llm.staging import read_corpus_table
 
-WORD = re.compile(r"[^\W\d_]+")
+# Scripts without spaces have runs of letters of any length: longer ones are several words.
+WORD = re.compile(r"[^\W\d_]{1,1000}")
 DIMENSIONS = 1 << 17
 UNKNOWN = "und"
 BATCH_WORDS = 500_000
@@ -43,7 +44,7 @@ def word_features(word: str) -> list[int]:
     """Hashed prefixes and suffixes up to three letters, trigrams with the word's ends, and the word."""
     framed = f"<{word}>"
     named = [f"p{word[:k]}" for k in (1, 2, 3)] + [f"s{word[-k:]}" for k in (1, 2, 3)]
-    named += [f"g{framed[i:i + 3]}" for i in range(min(len(framed) - 2, 40))]
+    named += [f"g{framed[i:i + 3]}" for i in range(len(framed) - 2)]
     named.append(f"w{word}")
     return [zlib.crc32(name.encode("utf-8", "surrogatepass")) % DIMENSIONS for name in named]
 

@@ -91,6 +91,12 @@ def test_rare_languages_are_learned(spark):
     assert model.languages == ["xx", "yy"]
 
 
+def test_long_runs_of_letters_count_as_a_whole():
+    inner = set(language_id.word_features("xyz")) & set(language_id.word_features("axyza"))
+    assert inner and inner <= set(language_id.word_features("a" * 60 + "xyz" + "a" * 60))
+    assert "".join(language_id.WORD.findall("語" * 2500)) == "語" * 2500
+
+
 def test_languages_and_toxicity_are_learned(spark):
     # Made-up words: two languages of their own syllables, and one insult.
     chance = random.Random(3)
