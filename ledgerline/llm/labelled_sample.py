@@ -11,6 +11,16 @@ from pyspark.sql import functions as F
 BUCKETS = 1 << 30
 
 
+def with_labels(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
+    """Documents joined to their labels by doc_id, or about ``max_rows`` of them if there are more.
+
+    They are drawn by a hash of doc_id before the join, so only the texts that are drawn move.
+    """
+    share = min(1.0, max_rows / max(docs.select("doc_id").join(labels, "doc_id").count(), 1))
+    drawn = F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(BUCKETS)) < F.lit(int(share * BUCKETS))
+    return docs.where(drawn).join(labels.where(drawn), "doc_id")
+
+
 def fit_on_sample(rows: DataFrame, max_rows: int, fit: Callable[[pd.DataFrame], pd.DataFrame],
                   schema: str, each: str | None = None) -> DataFrame:
     """What ``fit`` returns for about ``max_rows`` of ``rows``, or for all if there are no more.

@@ -8,13 +8,13 @@ correctly on both sides of a switch. Its own language is the one with most words
 
 from __future__ import annotations
 
-import re
 import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +22,7 @@ from ledgerline.llm.labelled_sample import fit_on_sample
 from ledgerline.llm.staging import read_corpus_table
 
 # Scripts without spaces have runs of letters of any length: longer ones are several words.
-WORD = re.compile(r"[^\W\d_]{1,1000}")
+WORD = regex.compile(r"\p{L}{1,1000}")
 DIMENSIONS = 1 << 17
 UNKNOWN = "und"
 BATCH_WORDS = 500_000

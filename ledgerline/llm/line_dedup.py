@@ -39,9 +39,10 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     windows = hashed.select(*DOCUMENT_KEY, F.posexplode_outer(F.transform("hashes", window)).alias("position", "window"))
     windows = staged(windows.where("window is not null"), "line-windows")
     place = F.struct(*DOCUMENT_KEY, "position")
-    first = (windows.groupBy("window").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-             .where(~F.col("first").eqNullSafe(F.col("last"))).select("window", "first"))
-    apart = ~(F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_key") == F.col("first.text_key"))
+    # Written first, so that the join below can split the rows of a very common window over several tasks.
+    first = staged(windows.groupBy("window").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+                   .where(~F.col("first").eqNullSafe(F.col("last"))).select("window", "first"), "first-windows")
+    apart = ~(F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("_text_key") == F.col("first._text_key"))
               & (F.col("position") < F.col("first.position") + WINDOW))
     return windows.join(first, "window").where(apart).select(*DOCUMENT_KEY, "position")
 

@@ -4,6 +4,9 @@ A pseudo-rotation (random signs and a fast Hadamard transform, three times over)
 and its hash is the signed axis nearest to it. Vectors are kept in several tables of such buckets. A
 query visits buckets in the order of its nearness to their axes until it has met enough vectors, and all
 vectors met are ranked by their exact inner product.
+
+Every query first visits one part of one table. The last of the neighbours found there is a score to beat,
+which goes with the query to all other parts, so each returns only the few vectors that can still count.
 """
 
 from __future__ import annotations
@@ -129,19 +132,18 @@ def nearest(vectors: DataFrame, is_query: Column, search: Search = Search()) ->
                 met = np.cumsum(counts[table][order], axis=1)
                 least = max(search.visited, search.share * counts[table].sum())
                 needed = (met < least).sum(axis=1) + 1
-                for query, vector, near, n in zip(batch["vec_id"], batch["vector"], order, needed):
+                for query, vector, beat, near, n in zip(batch["vec_id"], batch["vector"], batch["beat"], order, needed):
                     wanted = near[:n][counts[table][near[:n]] > 0]
                     shared: dict[tuple[int, int], list[int]] = {}
                     for bucket in wanted.tolist():
                         for part in range(parts[table, bucket]):
                             shared.setdefault((int(first[table, bucket]), part), []).append(bucket)
-                    rows += [(query, vector, table, block, part, own) for (block, part), own in shared.items()]
-            yield pd.DataFrame(rows, columns=["query_id", "vector", "table", "block", "part", "wanted"])
+                    rows += [(query, vector, beat, table == i == 0, table, block, part, own)
+                             for i, ((block, part), own) in enumerate(shared.items())]
+            yield pd.DataFrame(rows, columns=["query_id", "vector", "beat", "is_first", "table", "block", "part", "wanted"])
 
     kind = vectors.schema["vector"].dataType.simpleString()
     stored = placed.mapInPandas(blocks, f"vec_id long, vector {kind}, table int, bucket int, block long, part long")
-    asked = vectors.where(is_query).mapInPandas(
-        visits, f"query_id long, vector {kind}, table int, block long, part long, wanted array<int>")
 
     def compared(queries: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
         found = []
@@ -156,7 +158,7 @@ def nearest(vectors: DataFrame, is_query: Column, search: Search = Search()) ->
                     allowed[i, wanted] = True
                 rough = np.where(allowed[:, bucket] & (ids != some["query_id"].to_numpy()[:, None]), asking @ own.T, -np.inf)
                 last = min(search.neighbours, len(ids)) - 1
-                bound = -np.partition(-rough, last, axis=1)[:, last]
+                bound = np.maximum(-np.partition(-rough, last, axis=1)[:, last], some["beat"].to_numpy())
                 for i, query in enumerate(some["query_id"]):
                     near = np.flatnonzero((rough[i] >= bound[i] - 1e-9 * longest ** 2) & np.isfinite(rough[i]))
                     exact = (own[near] * asking[i]).sum(axis=1)
@@ -164,10 +166,20 @@ def nearest(vectors: DataFrame, is_query: Column, search: Search = Search()) ->
                     found.append(pd.DataFrame({"query_id": query, "vec_id": ids[near][best], "score": exact[best]}))
         return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
-    keys = ["table", "block", "part"]
-    met = asked.groupBy(*keys).cogroup(stored.groupBy(*keys)).applyInPandas(compared, "query_id long, vec_id long, score double")
+    def met(queries: DataFrame, first_only: bool) -> DataFrame:
+        keys = ["table", "block", "part"]
+        asked = queries.select("vec_id", "vector", "beat").mapInPandas(
+            visits, f"query_id long, vector {kind}, beat double, is_first boolean, table int, block long, part long, wanted array<int>")
+        asked = asked.where("is_first") if first_only else asked
+        return asked.groupBy(*keys).cogroup(stored.groupBy(*keys)).applyInPandas(compared, "query_id long, vec_id long, score double")
+
+    queries = vectors.where(is_query)
+    nothing = F.lit(float("-inf"))
+    to_beat = staged(met(queries.withColumn("beat", nothing), True).groupBy("query_id").agg(F.min("score").alias("least"), F.count("*").alias("found"))
+                     .where(F.col("found") >= search.neighbours).select(F.col("query_id").alias("vec_id"), "least"), "scores-to-beat")
+    found = met(queries.join(to_beat, "vec_id", "left").withColumn("beat", F.coalesce("least", nothing)), False)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (met.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")).withColumn("rank", F.row_number().over(best))
+    return (found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")).withColumn("rank", F.row_number().over(best))
             .where(F.col("rank") <= search.neighbours).select("query_id", "rank", "vec_id", "score"))
 
 

@@ -148,7 +148,7 @@ def one_of_each_group(docs: DataFrame) -> DataFrame:
     found = staged(near_duplicates(docs), "near-duplicates")
     # Nulls come first in an order, so a document without an id stays only if its group has no other.
     rank = F.struct(F.col("doc_id").isNull(), *DOCUMENT_KEY)
-    chosen = found.groupBy("root").agg(F.min(rank).alias("first")).select("first.doc_id", "first.text_key")
+    chosen = found.groupBy("root").agg(F.min(rank).alias("first")).select("first.doc_id", "first._text_key")
     repeated = staged(found.groupBy(*DOCUMENT_KEY).count().where("count > 1").select(*DOCUMENT_KEY), "repeated-rows")
     kept = join_documents(keyed(docs), staged(chosen, "chosen"), "left_semi")
     single = join_documents(kept, repeated, "left_anti")

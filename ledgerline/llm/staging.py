@@ -39,16 +39,16 @@ def tokenizer_file(name: str) -> str:
 
 
 # Two columns that name a document's row: rows with the same id and text are one document.
-DOCUMENT_KEY = ["doc_id", "text_key"]
+DOCUMENT_KEY = ["doc_id", "_text_key"]
 
 
 def keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``text_key``, which tells rows apart that share a doc_id but differ in text."""
-    return docs.withColumn("text_key", F.xxhash64("text"))
+    """``docs`` with ``_text_key``, which tells rows apart that share a doc_id but differ in text."""
+    return docs.withColumn("_text_key", F.xxhash64("text"))
 
 
 def join_documents(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
     """Join on ``DOCUMENT_KEY``, where a null doc_id equals another; the left side's key columns stay."""
     renamed = right.withColumnsRenamed({c: f"_right_{c}" for c in DOCUMENT_KEY})
-    same = F.col("doc_id").eqNullSafe(F.col("_right_doc_id")) & (F.col("text_key") == F.col("_right_text_key"))
-    return left.join(renamed, same, how).drop("_right_doc_id", "_right_text_key")
+    same = F.col("doc_id").eqNullSafe(F.col("_right_doc_id")) & (F.col("_text_key") == F.col("_right__text_key"))
+    return left.join(renamed, same, how).drop("_right_doc_id", "_right__text_key")

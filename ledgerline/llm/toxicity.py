@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.labelled_sample import fit_on_sample
+from ledgerline.llm.labelled_sample import fit_on_sample, with_labels
 from ledgerline.llm.staging import read_corpus_table
 
 WORD = re.compile(r"[^\W_]+")
@@ -76,9 +76,11 @@ def fit_ftrl(texts: list[str], labels: np.ndarray, training: Training) -> np.nda
     place[taking_part] = np.arange(len(taking_part))
     features = [(own := place[at])[own >= 0] for at in features]
     z, n = np.zeros(len(taking_part)), np.zeros(len(taking_part))
+    # The intercept is not penalised: a text without telling words is as likely toxic as texts are in general.
+    l1 = np.where(taking_part == 0, 0.0, training.l1)
 
-    def weights(z: np.ndarray, n: np.ndarray) -> np.ndarray:
-        beyond = np.maximum(np.abs(z) - training.l1, 0.0)
+    def weights(z: np.ndarray, n: np.ndarray, l1: np.ndarray) -> np.ndarray:
+        beyond = np.maximum(np.abs(z) - l1, 0.0)
         return -np.sign(z) * beyond / ((training.smoothing + np.sqrt(n)) / training.rate + training.l2)
 
     random = np.random.default_rng(0)
@@ -86,7 +88,7 @@ def fit_ftrl(texts: list[str], labels: np.ndarray, training: Training) -> np.nda
         for i in random.permutation(len(texts)):
             at = features[i]
             zi, ni = z[at], n[at]
-            w = weights(zi, ni)
+            w = weights(zi, ni, l1[at])
             gradient = 1 / (1 + np.exp(-np.clip(w.sum(), -35, 35))) - labels[i]
             if abs(gradient) < training.tolerance:
                 continue
@@ -94,7 +96,7 @@ def fit_ftrl(texts: list[str], labels: np.ndarray, training: Training) -> np.nda
             z[at] = zi + gradient - (np.sqrt(grown) - np.sqrt(ni)) / training.rate * w
             n[at] = grown
     result = np.zeros(DIMENSIONS)
-    result[taking_part] = weights(z, n)
+    result[taking_part] = weights(z, n, l1)
     return result
 
 
@@ -152,15 +154,34 @@ def is_held_out() -> F.Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
+def learned_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> tuple[np.ndarray, np.ndarray]:
+    """The model that ``labels`` (doc_id, toxic) teach about ``docs``, from documents that are not held out.
+
+    Of several labels for one document the highest counts.
+    """
+    known = labels.select("doc_id", "toxic").where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    labelled = with_labels(docs.where(~is_held_out()).select("doc_id", "text"), known, training.max_rows)
+    return fit_toxicity(labelled, training)
+
+
+def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that are not toxic by what ``labels`` teach, unchanged.
+
+    Null and empty texts stay, and so do all rows if there is nothing to learn from.
+    """
+    model = learned_toxicity(docs, labels)
+    if not len(model[0]):
+        return docs
+    return score_toxicity(docs, model, output="_toxicity").where("_toxicity < 0.5 or coalesce(text, '') = ''").drop("_toxicity")
+
+
 def scored_documents(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> DataFrame:
     """``docs`` with ``score``, ``predicted`` (1 from 0.5) and ``held_out``, learned from ``labels``.
 
-    Only labels of documents that are not held out are learned from. Without a doc_id a document has
-    no label and is not held out.
+    Without a doc_id a document has no label and is not held out. Columns already named like the three
+    are replaced.
     """
-    known = labels.select("doc_id", "toxic").where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    labelled = docs.where(~is_held_out()).select("doc_id", "text").join(known, "doc_id")
-    scored = score_toxicity(docs, fit_toxicity(labelled, training))
+    scored = score_toxicity(docs, learned_toxicity(docs, labels, training))
     return scored.withColumns({"predicted": (F.col("score") >= 0.5).cast("int"), "held_out": is_held_out()})
 
 
