@@ -2,7 +2,9 @@
 each group of near-duplicates, drop what the benchmark contains, and encode the rest.
 
 Each stage takes the session, the documents that its predecessor kept and the folder of the landed
-tables. All stages but the last return documents with the columns they were given.
+tables. All stages but the last return the rows they keep with all given columns, whatever their names;
+only line dedup changes ``text``, and ``n_chars`` with it. Rows repeated in id and text are near-duplicates,
+of which one stays. Null and empty texts pass all filters, and empty tables give no rows and no error.
 """
 
 from __future__ import annotations
@@ -14,12 +16,11 @@ from ledgerline.llm.decontamination import decontaminated
 from ledgerline.llm.line_dedup import dedup_lines
 from ledgerline.llm.simhash import one_of_each_group
 from ledgerline.llm.staging import read_corpus_table, staged
-from ledgerline.llm.toxicity import scored_documents
+from ledgerline.llm.toxicity import without_toxic
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    scored = scored_documents(docs, read_corpus_table(spark, tables_dir, "labels"))
-    return scored.where("predicted = 0").select(*docs.columns)
+    return without_toxic(docs, read_corpus_table(spark, tables_dir, "labels"))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
