@@ -12,7 +12,7 @@ PASSAGE = "".join(f"Sentence {i} of a passage that two texts share.\n" for i in
 
 @pytest.fixture(scope="module")
 def docs(spark):
-    texts = {1: "One text of its own. " + PASSAGE, 2: "Another. " + PASSAGE + "It ends here.", 3: None, 4: "", 5: "you dolt " * 9, 6: "a kind word " * 9}
+    texts = {1: "One text of its own. " + PASSAGE, 2: "Another. " + PASSAGE + "It ends here.", 3: None, 4: "", 5: "you a dolt " * 9, 6: "a kind word " * 9}
     texts |= {i: f"text {i} calls {'you a dolt' if i % 4 == 1 else f'a{i} b{i} c{i}'} today" for i in range(20, 80)}
     return spark.createDataFrame([(i, t, *CLASH) for i, t in texts.items()] + [(1, texts[1], *CLASH), (None, "no id", *CLASH)], SCHEMA)
 
