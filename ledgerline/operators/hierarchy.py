@@ -121,3 +121,17 @@ def unplaced(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     return state.join(cycle, "ptr", "left").select(
         F.col("id").alias(node), F.coalesce("_low", "ptr").alias("blocking_id"),
         F.when(F.col("_low").isNull(), "orphan").otherwise("cycle").alias("problem"))
+
+
+def path_sums(nodes: DataFrame, node: str, parent: str, value: str) -> DataFrame:
+    """The sum of ``value`` over each rooted node and everything above it.
+
+    After k rounds a node holds the sum of its 2^k nearest nodes up the path and a pointer beyond them, so
+    about log2(depth) rounds of one row per node do. All ``nodes`` must be rooted.
+    """
+    state = cut_lineage(nodes.select(F.col(node).alias("id"), F.col(parent).alias("up"), F.col(value).alias("total")))
+    while not state.where(F.col("up").isNotNull()).isEmpty():
+        above = state.select(F.col("id").alias("up"), F.col("up").alias("_up"), F.col("total").alias("_total"))
+        state = cut_lineage(state.join(above, "up", "left").select(
+            "id", F.col("_up").alias("up"), (F.col("total") + F.coalesce("_total", F.lit(0))).alias("total")))
+    return state.select(F.col("id").alias(node), F.col("total").alias(value))

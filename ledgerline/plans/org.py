@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.numbers import pct
-from ledgerline.operators.hierarchy import closure, levels, subtree_totals, unplaced
+from ledgerline.operators.hierarchy import closure, cut_lineage, levels, path_sums, subtree_totals, unplaced
+from ledgerline.operators.ordering import with_sum_before
 from ledgerline.sources.tables import Tables
 
 ID, PARENT = "employee_id", "manager_id"
@@ -68,6 +69,29 @@ def subordinate_detail(employees: DataFrame) -> DataFrame:
                       "distance", "subordinate_salary", "team_size", "team_budget")
 
 
+def org_ranges(employees: DataFrame) -> DataFrame:
+    """Numbers by which everybody below an employee is one range: ``first_no`` is their own, ``last_no`` the last below.
+
+    An employee's number is their manager's, plus one, plus the people in the teams of colleagues with a
+    smaller id. Those steps are added up along the path to the root, so no ancestor pairs are built, and a
+    manager's reports are numbered by many tasks.
+    """
+    walk = org_walk(employees)
+    sizes = subtree_totals(employees.select(ID, PARENT, F.lit(1).cast("bigint").alias("people")), ID, PARENT, ["people"], walk)
+    placed = with_sum_before(employees.select(ID, PARENT).join(sizes, ID), [F.col(PARENT).asc_nulls_first(), ID], "people", "_before")
+    first = placed.groupBy(F.col(PARENT).alias("_manager")).agg(F.min("_before").alias("_first"))
+    steps = placed.join(first, F.col(PARENT).eqNullSafe(F.col("_manager"))).select(
+        ID, PARENT, "people", (F.col("_before") - F.col("_first") + 1).alias("first_no"))
+    steps = cut_lineage(steps)
+    numbers = path_sums(steps, ID, PARENT, "first_no")
+    return numbers.join(steps.select(ID, PARENT, "people"), ID).join(walk, ID).select(
+        ID, PARENT, "level", "first_no", (F.col("first_no") + F.col("people") - 1).alias("last_no"))
+
+
+def org_ranges_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return org_ranges(Tables(spark, tables_dir).employees)
+
+
 def hierarchy_violations(employees: DataFrame) -> DataFrame:
     return unplaced(employees, ID, PARENT).select(ID, "problem", "blocking_id")
 

@@ -24,6 +24,19 @@ ANCESTOR_CHAIN_SQL = f"""WITH {CLOSURE_CTE}
 SELECT descendant_id AS employee_id, ancestor_id, CAST(distance AS INTEGER) AS hops FROM up
 UNION ALL SELECT employee_id, NULL, CAST(level AS INTEGER) FROM lv"""
 
+# Sorting by the path of ids puts everybody below an employee right after them.
+ORG_RANGES_SQL = """
+WITH RECURSIVE w AS (
+  SELECT employee_id, manager_id, 1 AS level, [employee_id] AS path FROM employees WHERE manager_id IS NULL
+  UNION ALL
+  SELECT e.employee_id, e.manager_id, w.level + 1, list_append(w.path, e.employee_id)
+  FROM employees e JOIN w ON e.manager_id = w.employee_id),
+n AS (SELECT *, row_number() OVER (ORDER BY path) AS first_no FROM w),
+below AS (SELECT unnest(path) AS employee_id FROM n),
+sizes AS (SELECT employee_id, count(*) AS people FROM below GROUP BY 1)
+SELECT employee_id, manager_id, CAST(level AS INTEGER) AS level, first_no, first_no + people - 1 AS last_no
+FROM n JOIN sizes USING (employee_id)"""
+
 SUBTREE_ROLLUP_SQL = f"""WITH {CLOSURE_CTE},
 t AS (SELECT up.ancestor_id, count(*) AS n, sum(coalesce(e.salary, 0)) AS s FROM up
       JOIN employees e ON e.employee_id = up.descendant_id GROUP BY 1)
