@@ -37,6 +37,22 @@ SELECT i.id, i.project.id AS project_id, i.status.name AS status_name, i.created
 FROM {CUR} i WHERE i.project.id IN (SELECT id FROM sel)
   AND CAST({ts('i.created_on')} AS DATE) BETWEEN DATE '2023-01-01' AND DATE '2023-12-31'"""
 
+NIGHTLY_TRACKER_EXPORT_SQL = f"""
+WITH r AS (SELECT id FROM tracker_projects WHERE id IN (1000001, 1000002)),
+sel AS (SELECT id, identifier FROM tracker_projects WHERE id IN (SELECT id FROM r) OR parent.id IN (SELECT id FROM r)),
+i AS (SELECT id, project.id AS project_id, journals FROM {CUR}
+      WHERE CAST({ts('created_on')} AS DATE) BETWEEN DATE '2023-01-01' AND DATE '2023-12-31'),
+j AS (SELECT id, project_id, unnest(journals) AS j FROM i),
+changes AS (
+  SELECT id, project_id, CASE WHEN coalesce(len(j.details), 0) = 0 THEN 1
+         ELSE len(list_filter(j.details, lambda d: d.property = 'attr' AND d.name = 'status_id')) END AS n FROM j),
+counts AS (
+  SELECT 'full' AS report, project_id, count(*) AS issues, count(*) AS rows FROM i GROUP BY project_id
+  UNION ALL SELECT 'journal', project_id, count(DISTINCT id), sum(n) FROM changes WHERE n > 0 GROUP BY project_id)
+SELECT sel.id AS project_id, sel.identifier, p.report, coalesce(c.issues, 0) AS issues, CAST(coalesce(c.rows, 0) AS BIGINT) AS rows
+FROM sel CROSS JOIN (VALUES ('full'), ('journal')) AS p(report)
+LEFT JOIN counts c ON c.project_id = sel.id AND c.report = p.report"""
+
 ENUM_MAPPING_SQL = """
 WITH f AS (SELECT * FROM tracker_fields WHERE len(possible_values) > 0
            QUALIFY row_number() OVER (PARTITION BY name ORDER BY field_id) = 1),
