@@ -69,13 +69,14 @@ def closure(nodes: DataFrame, node: str, parent: str, rooted: DataFrame | None =
              .join(lv.select(F.col(node).alias("descendant_id")), "descendant_id", "left_semi"))
     deepest = lv.agg(F.max("level")).first()[0] or 1
     pairs = cut_lineage(edges.select("ancestor_id", "descendant_id", F.lit(1).alias("distance")))
+    # Each round writes its new pairs only; those found before are read from where they are.
     jump = pairs.select(F.col("descendant_id").alias("_v"), F.col("ancestor_id").alias("_u"))
     span = 1
     while span < deepest - 1:
         longer = (jump.join(pairs, jump["_u"] == pairs["descendant_id"])
                   .select("ancestor_id", F.col("_v").alias("descendant_id"),
                           (F.col("distance") + F.lit(span)).alias("distance")))
-        pairs = cut_lineage(pairs.unionByName(longer))
+        pairs = pairs.unionByName(cut_lineage(longer))
         hop = jump.select(F.col("_v").alias("_w"), F.col("_u").alias("_x"))
         jump = cut_lineage(jump.join(hop, jump["_u"] == hop["_w"]).select("_v", F.col("_x").alias("_u")))
         span *= 2

@@ -19,8 +19,9 @@ from ledgerline.plans import finance, holdings as holdings_plan, prices as price
 from ledgerline.plans.valuation import END_DATE, VALUATION_COLUMNS, filled_daily_closes, value_lots
 from ledgerline.session import job_folder, prepare
 from ledgerline.sources import schemas
-from ledgerline.sources.sinks import (is_done, mark_done, path_exists, publish, published, read_csv_version,
-                                      write_csv_version, write_table)
+from ledgerline.sources.files import read_holdings_csv
+from ledgerline.sources.sinks import (path_exists, publish, published, read_csv_version, write_csv_version,
+                                      write_table)
 from ledgerline.sources.tables import Tables
 
 
@@ -42,9 +43,18 @@ def merge_price_feed_job(spark: SparkSession, tables_dir: str, out_dir: str) ->
     return spark.read.schema(PRICES_SCHEMA).parquet(f"{out_dir}/prices")
 
 
+def load_holdings_csv_job(spark: SparkSession, csv_path: str, out_dir: str) -> DataFrame:
+    """Load the delivered holdings CSV into the holdings table and its quarantine."""
+    return _load_lots(spark, read_holdings_csv(spark, csv_path), out_dir)
+
+
 def load_holdings_job(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Load the landed lots into the holdings table and its quarantine."""
+    return _load_lots(spark, Tables(spark, tables_dir).lots, out_dir)
+
+
+def _load_lots(spark: SparkSession, lots: DataFrame, out_dir: str) -> DataFrame:
     """Write accepted lots to the holdings table and rejected ones, with reasons, to the quarantine."""
-    lots = Tables(spark, tables_dir).lots
     write_table(holdings_plan.holdings(lots), f"{out_dir}/holdings")
     write_table(holdings_plan.holdings_violations(lots), f"{out_dir}/holdings_quarantine")
     return spark.read.schema(schemas.LOTS).parquet(f"{out_dir}/holdings")
@@ -56,7 +66,14 @@ def write_valuation(valuation: DataFrame, path: str) -> None:
 
 
 def read_valuation(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*VALUATION_COLUMNS)
+    """A stored valuation, whether written as a whole or extended in batches."""
+    note = json.loads(published(spark, path) or "null")
+    if note is None:
+        return spark.read.parquet(path).select(*VALUATION_COLUMNS)
+    if not note["batches"]:
+        return spark.createDataFrame([], VALUATION_SCHEMA)
+    stored = spark.read.schema(VALUATION_SCHEMA).parquet(*[f"{path}/{b['folder']}" for b in note["batches"]])
+    return stored.where(F.col("date") <= F.lit(dt.date.fromisoformat(note["end"])))
 
 
 def daily_valuation_job(spark: SparkSession, tables_dir: str, out_dir: str,
@@ -73,26 +90,27 @@ def _first_change(before: DataFrame, now: DataFrame, day: str) -> dt.date | None
     return before.exceptAll(now).union(now.exceptAll(before)).agg(F.min(day)).first()[0]
 
 
-def daily_valuation_incremental(spark: SparkSession, tables_dir: str, out_dir: str, batch_days: int = 366,
-                                end: dt.date = END_DATE, max_batches: int | None = None) -> DataFrame:
-    """Extend the stored valuation up to ``end``, one batch of days at a time, and resume after a stop.
+def extend_valuation(spark: SparkSession, table: str, prices: DataFrame, hold: DataFrame, end: dt.date,
+                     batch_days: int, max_batches: int | None = None) -> None:
+    """Bring the valuation stored at ``table`` up to ``end``, one batch of days at a time.
 
-    The job continues on the day after the last completed one. It keeps the prices and holdings of its
-    last run: where lots or prices were added, withdrawn or corrected since, every batch from the first
+    It continues on the day after the last completed one. The prices and holdings of the last run are kept
+    beside it: where lots or prices were added, withdrawn or corrected since, every batch from the first
     such day on is valued again. Each batch is written to a folder of its own and published together
     with the list of those still valid, so no day is ever missing, stale or stored twice.
-    ``max_batches`` stops the run early, as a stop would.
+    ``max_batches`` stops early, as a stop would.
     """
-    table = f"{out_dir}/daily_valuation_incremental"
     state = json.loads(published(spark, table) or '{"inputs": null, "batches": []}')
-    t = Tables(spark, tables_dir)
     inputs = f"inputs-{uuid.uuid4().hex[:12]}"
-    write_table(prices_plan.merge_price_feed(t.quotes, t.dividends), f"{table}/{inputs}/prices")
-    write_table(holdings_plan.holdings(t.lots), f"{table}/{inputs}/holdings")
+    write_table(prices, f"{table}/{inputs}/prices")
+    write_table(hold, f"{table}/{inputs}/holdings")
 
     def kept(version: str, name: str, schema: str) -> DataFrame:
         return spark.read.schema(schema).parquet(f"{table}/{version}/{name}")
 
+    def note() -> str:
+        return json.dumps({"inputs": inputs, "end": end.isoformat(), "batches": batches})
+
     prices, hold = kept(inputs, "prices", PRICES_SCHEMA), kept(inputs, "holdings", schemas.LOTS)
     batches = state["batches"]
     if state["inputs"]:
@@ -102,7 +120,7 @@ def daily_valuation_incremental(spark: SparkSession, tables_dir: str, out_dir: s
         batches = [b for b in batches if changed is None or b["last"] < changed.isoformat()]
     first = hold.agg(F.min("lot_date")).first()[0]
     start = dt.date.fromisoformat(batches[-1]["last"]) + dt.timedelta(days=1) if batches else first
-    publish(spark, table, json.dumps({"inputs": inputs, "batches": batches}))
+    publish(spark, table, note())
     if start is not None and start <= end:
         write_table(filled_daily_closes(prices, hold, end), f"{table}/{inputs}/closes")
         closes = spark.read.parquet(f"{table}/{inputs}/closes")
@@ -113,12 +131,18 @@ def daily_valuation_incremental(spark: SparkSession, tables_dir: str, out_dir: s
             days = closes.where(F.col("date").between(F.lit(start), F.lit(last)))
             write_table(value_lots(days, hold, last, start), f"{table}/{folder}")
             batches.append({"last": last.isoformat(), "folder": folder})
-            publish(spark, table, json.dumps({"inputs": inputs, "batches": batches}))
+            publish(spark, table, note())
             start, done = last + dt.timedelta(days=1), done + 1
-    if not batches:
-        return spark.createDataFrame([], VALUATION_SCHEMA)
-    stored = spark.read.schema(VALUATION_SCHEMA).parquet(*[f"{table}/{b['folder']}" for b in batches])
-    return stored.where(F.col("date") <= F.lit(end))
+
+
+def daily_valuation_incremental(spark: SparkSession, tables_dir: str, out_dir: str, batch_days: int = 366,
+                                end: dt.date = END_DATE, max_batches: int | None = None) -> DataFrame:
+    """Extend the stored valuation up to ``end`` from the landed feeds, and resume after a stop."""
+    t = Tables(spark, tables_dir)
+    table = f"{out_dir}/daily_valuation_incremental"
+    extend_valuation(spark, table, prices_plan.merge_price_feed(t.quotes, t.dividends), holdings_plan.holdings(t.lots),
+                     end, batch_days, max_batches)
+    return read_valuation(spark, table)
 
 
 def last_completed_day(spark: SparkSession, out_dir: str) -> dt.date | None:
@@ -140,25 +164,17 @@ def read_valuation_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 REFRESH_STEPS = ["prices", "holdings", "daily_valuation", "month_end_value", "year_end_value", "dividend_summary"]
+ALL_DAYS = 100_000
 
 
 def nightly_portfolio_refresh_job(spark: SparkSession, tables_dir: str, out_dir: str,
                                   stop_before: str | None = None, end: dt.date = END_DATE) -> DataFrame:
-    """Rebuild prices, holdings, valuation up to ``end`` and the period reports; resume a stopped run.
+    """Bring prices, holdings, the valuation up to ``end`` and the period reports in line with the feeds.
 
-    A run records each completed step under its run id. A new invocation resumes the latest run if
-    it is incomplete and has the same end date, else starts a fresh run that rewrites every table. ``stop_before`` ends the
-    run before the named step, as a stop would.
+    The valuation is extended: only days from the first changed price or lot on are valued, on a night
+    without changes none but new ones. A run after a stop does the same, whatever the feeds hold by then.
+    ``stop_before`` ends the run before the named step, as a stop would.
     """
-    runs = f"{out_dir}/_runs"
-    run_id = None
-    if path_exists(spark, f"{runs}/latest/_SUCCESS"):
-        latest = spark.read.schema("note string").json(f"{runs}/latest").first()["note"]
-        if latest.endswith(f"-to-{end}") and not is_done(spark, f"{runs}/{latest}/complete"):
-            run_id = latest
-    if run_id is None:
-        run_id = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:6] + f"-to-{end}"
-        mark_done(spark, f"{runs}/latest", run_id)
     t = Tables(spark, tables_dir)
 
     def valuation() -> DataFrame:
@@ -168,9 +184,8 @@ def nightly_portfolio_refresh_job(spark: SparkSession, tables_dir: str, out_dir:
         "prices": lambda: write_table(prices_plan.merge_price_feed(t.quotes, t.dividends), f"{out_dir}/prices"),
         "holdings": lambda: (write_table(holdings_plan.holdings(t.lots), f"{out_dir}/holdings"),
                              write_table(holdings_plan.holdings_violations(t.lots), f"{out_dir}/holdings_quarantine")),
-        "daily_valuation": lambda: write_valuation(
-            value_lots(filled_daily_closes(_read(spark, f"{out_dir}/prices"), _read(spark, f"{out_dir}/holdings"), end),
-                       _read(spark, f"{out_dir}/holdings"), end), f"{out_dir}/daily_valuation"),
+        "daily_valuation": lambda: extend_valuation(spark, f"{out_dir}/daily_valuation", _read(spark, f"{out_dir}/prices"),
+                                                    _read(spark, f"{out_dir}/holdings"), end, ALL_DAYS),
         "month_end_value": lambda: write_table(reports.period_end_value(valuation(), "month"),
                                                f"{out_dir}/month_end_value"),
         "year_end_value": lambda: write_table(reports.period_end_value(valuation(), "year"),
@@ -178,16 +193,11 @@ def nightly_portfolio_refresh_job(spark: SparkSession, tables_dir: str, out_dir:
         "dividend_summary": lambda: write_table(reports.dividend_summary(valuation()), f"{out_dir}/dividend_summary"),
     }
     for name in REFRESH_STEPS:
-        marker = f"{runs}/{run_id}/{name}"
-        if is_done(spark, marker):
-            continue
         if name == stop_before:
-            return spark.read.parquet(f"{out_dir}/year_end_value") if path_exists(
-                spark, f"{out_dir}/year_end_value") else spark.createDataFrame(
-                [], "portfolio string, year int, year_end_value decimal(31,2)")
+            break
         steps[name]()
-        mark_done(spark, marker)
-    mark_done(spark, f"{runs}/{run_id}/complete")
+    if not path_exists(spark, f"{out_dir}/year_end_value"):
+        return spark.createDataFrame([], "portfolio string, year int, year_end_value decimal(31,2)")
     return spark.read.parquet(f"{out_dir}/year_end_value")
 
 
@@ -235,10 +245,6 @@ def merge_price_feed_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merge_price_feed_job(spark, tables_dir, job_folder(spark, "merge_price_feed", tables_dir))
 
 
-def load_holdings_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return load_holdings_job(spark, tables_dir, job_folder(spark, "load_holdings", tables_dir))
-
-
 def daily_valuation_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily_valuation_job(spark, tables_dir, job_folder(spark, "daily_valuation", tables_dir))
 

@@ -240,7 +240,10 @@ def issue_backlog(issues: DataFrame, last_month: dt.date = dt.date(2024, 12, 1))
     counts = events.groupBy("project_id", "e.month_start").agg(
         *[F.count(F.when(F.col("e.kind") == kind, 1)).alias(kind) for kind in ("opened", "closed", "gone")])
     first = counts.where("opened > 0").groupBy("project_id").agg(F.min("month_start").alias("first"))
-    months = month_spine(first, "first", F.lit(last_month), ["project_id"]).join(counts, ["project_id", "month_start"], "left")
+    months = month_spine(first, "first", F.lit(last_month), ["project_id"])
+    # Issues without a project are a group of their own.
+    of_month = counts.withColumnsRenamed({"project_id": "_project", "month_start": "_month"})
+    months = months.join(of_month, F.col("project_id").eqNullSafe(F.col("_project")) & (F.col("month_start") == F.col("_month")), "left")
     months = months.na.fill(0, ["opened", "closed", "gone"])
     so_far = Window.partitionBy("project_id").orderBy("month_start").rowsBetween(Window.unboundedPreceding, 0)
     return months.select("project_id", "month_start", "opened", "closed",

@@ -28,7 +28,7 @@ def read_prices_csv(spark: SparkSession, path: str) -> DataFrame:
 def read_holdings_csv(spark: SparkSession, path: str) -> DataFrame:
     """The five-column holdings CSV as delivered; a malformed row fails the read."""
     prepare(spark)
-    return (spark.read.schema(HOLDINGS_CSV_SCHEMA).option("header", True).option("mode", "FAILFAST")
+    return (spark.read.schema(HOLDINGS_CSV_SCHEMA).option("header", True).option("mode", "FAILFAST").option("escape", '"')
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 

@@ -194,3 +194,34 @@ def test_issue_table_loads_from_json_pages(spark, sf0001, scratch):
     assert from_json.count() == from_parquet.count() == spark.read.parquet(src).select("id").distinct().count()
     assert _same(from_json.select("id", "fetch_seq", F.size("journals")), from_parquet.select("id", "fetch_seq",
                                                                                              F.size("journals")))
+
+
+def test_a_stopped_refresh_takes_prices_that_were_corrected_since(spark, sf0001, scratch):
+    quotes, dividends, lots = (spark.read.parquet(f"{sf0001}/{n}.parquet") for n in ("quotes", "dividends", "lots"))
+    out = os.path.join(scratch, "out")
+    jobs.nightly_portfolio_refresh_job(spark, sf0001, out, stop_before="holdings")
+    corrected = quotes.withColumn("close", F.col("close") + 1)
+    folder = _changed_tables(spark, os.path.join(scratch, "in"), quotes=corrected, dividends=dividends, lots=lots)
+    assert _same(jobs.nightly_portfolio_refresh_job(spark, folder, out), reports.year_end_value_report(spark, folder))
+    # All tables equal those of a fresh build, and a night without changes values no day again.
+    jobs.nightly_portfolio_refresh_job(spark, folder, os.path.join(scratch, "fresh"))
+    for table in ("prices", "holdings", "month_end_value", "year_end_value", "dividend_summary"):
+        assert _same(spark.read.parquet(f"{out}/{table}"), spark.read.parquet(f"{scratch}/fresh/{table}"))
+    batches = {name for name in os.listdir(f"{out}/daily_valuation") if name.startswith("days-")}
+    jobs.nightly_portfolio_refresh_job(spark, folder, out)
+    assert batches == {name for name in os.listdir(f"{out}/daily_valuation") if name.startswith("days-")}
+
+
+def test_issues_without_a_project_are_in_the_backlog(spark):
+    from ledgerline.plans import tracker_export
+    from ledgerline.sources import schemas
+    issues = spark.createDataFrame([{"id": 1, "fetch_seq": 1, "created_on": "2024-11-05T00:00:00Z"}], schemas.TRACKER_ISSUES)
+    rows = tracker_export.issue_backlog(issues).orderBy("month_start").collect()
+    assert [(r.project_id, r.opened, r.closed, r.open_at_end) for r in rows] == [(None, 1, 0, 1), (None, 0, 0, 1)]
+
+
+def test_issues_created_in_an_empty_tracker_get_ids(spark, sf0001):
+    rows, statuses, issues = (spark.read.parquet(f"{sf0001}/{n}.parquet") for n in ("import_rows", "tracker_statuses", "tracker_issues"))
+    plan = tracker_import.plan_upsert_detail(rows, issues.limit(0), statuses)
+    created = tracker_import.apply_upsert(issues.limit(0), plan, statuses).where("origin = 'created'").select("id").collect()
+    assert created and len({r.id for r in created}) == len(created) and None not in {r.id for r in created}
