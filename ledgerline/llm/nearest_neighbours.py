@@ -5,8 +5,8 @@ and its hash is the signed axis nearest to it. Vectors are kept in several table
 query visits buckets in the order of its nearness to their axes until it has met enough vectors, and all
 vectors met are ranked by their exact inner product.
 
-Every query first visits one part of one table. The last of the neighbours found there is a score to beat,
-which goes with the query to all other parts, so each returns only the few vectors that can still count.
+Every query first visits its nearest part of each table. The last of the neighbours found there is a score to
+beat, which goes with the query to all other parts, so each returns only the few vectors that can still count.
 """
 
 from __future__ import annotations
@@ -138,7 +138,7 @@ def nearest(vectors: DataFrame, is_query: Column, search: Search = Search()) ->
                     for bucket in wanted.tolist():
                         for part in range(parts[table, bucket]):
                             shared.setdefault((int(first[table, bucket]), part), []).append(bucket)
-                    rows += [(query, vector, beat, table == i == 0, table, block, part, own)
+                    rows += [(query, vector, beat, i == 0, table, block, part, own)
                              for i, ((block, part), own) in enumerate(shared.items())]
             yield pd.DataFrame(rows, columns=["query_id", "vector", "beat", "is_first", "table", "block", "part", "wanted"])
 
@@ -175,8 +175,11 @@ def nearest(vectors: DataFrame, is_query: Column, search: Search = Search()) ->
 
     queries = vectors.where(is_query)
     nothing = F.lit(float("-inf"))
-    to_beat = staged(met(queries.withColumn("beat", nothing), True).groupBy("query_id").agg(F.min("score").alias("least"), F.count("*").alias("found"))
-                     .where(F.col("found") >= search.neighbours).select(F.col("query_id").alias("vec_id"), "least"), "scores-to-beat")
+    # At most ``neighbours`` scores from each table.
+    scores = F.sort_array(F.collect_list("score"), asc=False)
+    first_met = met(queries.withColumn("beat", nothing), True).dropDuplicates(["query_id", "vec_id"])
+    to_beat = staged(first_met.groupBy(F.col("query_id").alias("vec_id")).agg(
+        F.get(scores, F.lit(search.neighbours - 1)).alias("least")), "scores-to-beat")
     found = met(queries.join(to_beat, "vec_id", "left").withColumn("beat", F.coalesce("least", nothing)), False)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")).withColumn("rank", F.row_number().over(best))
