@@ -14,8 +14,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 8 << 20
-WORDS_AT_ONCE = 500_000
+SLICE_BYTES = 4 << 20
+WORDS_AT_ONCE = 200_000
 
 
 def byte_class(separators: str) -> np.ndarray:
