@@ -1,8 +1,9 @@
 """Removing passages of three or more lines that occurred earlier in the corpus.
 
 A line ends at a line break or after a sentence, so prose whose paragraphs are single long lines is
-covered as well. Lines are compared without the white space around them. Every three consecutive lines are a window, windows overlap, and all occurrences of a
-window but the first are removed by merging the positions that they cover.
+covered as well. Lines are compared without the white space around them. Every three consecutive lines
+are a window, windows overlap, and all occurrences of a window but the first are removed by merging the
+positions that they cover.
 """
 
 from __future__ import annotations
