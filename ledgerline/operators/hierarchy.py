@@ -104,20 +104,38 @@ def subtree_totals(nodes: DataFrame, node: str, parent: str, measures: Sequence[
     return state.select(F.col("id").alias(node), *measures)
 
 
-def unplaced(nodes: DataFrame, node: str, parent: str) -> DataFrame:
-    """Nodes no root reaches, with the reason: ``orphan`` or ``cycle``, and the blocking node.
+def _chain_ends(nodes: DataFrame, node: str, parent: str, rooted: DataFrame | None) -> DataFrame:
+    """Where the parent chains of nodes without a root end: ``id``, ``ptr`` and ``low``.
 
-    Pointer doubling follows the parent chain 2^k steps at a time while keeping the smallest id
-    passed. In the end a pointer has either stopped at a parent id that is not a node, which makes an
-    orphan blocked by that id, or it circles on a cycle, whose smallest id then blocks the node.
+    Pointer doubling follows a chain 2^k steps at a time while keeping the smallest id passed. In the
+    end ``ptr`` has either stopped at a parent id that is not a node, or it circles on a cycle.
     """
-    rooted = levels(nodes, node, parent).select(F.col(node).alias("id"))
+    rooted = (rooted if rooted is not None else levels(nodes, node, parent)).select(F.col(node).alias("id"))
     rest = cut_lineage(nodes.select(F.col(node).alias("id"), F.col(parent).alias("ptr")).join(rooted, "id", "left_anti"))
     state = rest.withColumn("low", F.least("id", "ptr"))
     for _ in range(math.ceil(math.log2(max(rest.count(), 1))) + 1):
         ahead = state.select(F.col("id").alias("ptr"), F.col("ptr").alias("_ptr"), F.col("low").alias("_low"))
         state = cut_lineage(state.join(ahead, "ptr", "left").select(
             "id", F.coalesce("_ptr", "ptr").alias("ptr"), F.least("low", "_low").alias("low")))
+    return state
+
+
+def cycle_members(nodes: DataFrame, node: str, parent: str, rooted: DataFrame | None = None) -> DataFrame:
+    """Nodes that lie on a cycle, with its smallest id as ``cycle_id``; nodes below a cycle are not on it.
+
+    Following the parents goes round each cycle without leaving it, so exactly its nodes are ends of chains.
+    """
+    state = _chain_ends(nodes, node, parent, rooted)
+    return state.join(state.select(F.col("ptr").alias("id")).distinct(), "id", "left_semi").select(
+        F.col("id").alias(node), F.col("low").alias("cycle_id"))
+
+
+def unplaced(nodes: DataFrame, node: str, parent: str) -> DataFrame:
+    """Nodes no root reaches, with the reason: ``orphan`` or ``cycle``, and the blocking node.
+
+    An orphan is blocked by the parent id that is missing, other nodes by the smallest id of their cycle.
+    """
+    state = _chain_ends(nodes, node, parent, None)
     cycle = state.select(F.col("id").alias("ptr"), F.col("low").alias("_low"))
     return state.join(cycle, "ptr", "left").select(
         F.col("id").alias(node), F.coalesce("_low", "ptr").alias("blocking_id"),

@@ -116,11 +116,15 @@ def cumulative_financials(ledger: DataFrame) -> DataFrame:
 
 def division_scorecard(ledger: DataFrame) -> DataFrame:
     """Per year, divisions ranked on revenue, profit, margin, billable share and revenue per FTE-month."""
-    pl = profit_and_loss(ledger).where(F.col("division").isNotNull())
-    margin = (profit_margin(ledger).where(F.col("grain") == "year")
-              .select("division", F.col("period").cast("int").alias("year"), "margin_pct"))
-    prod = productivity(ledger).select("division", "year", "billable_pct", "revenue_per_fte")
-    wide = pl.join(margin, ["division", "year"], "left").join(prod, ["division", "year"], "left")
+    with_fte = F.col("fte").isNotNull()
+    sums = unique_ledger(ledger).where(F.col("division").isNotNull()).groupBy("year", "division").agg(
+        F.sum("revenue").alias("revenue"), F.sum("cost").alias("_cost"), F.sum("billable").alias("_billable"),
+        F.sum(F.col("billable") + F.col("nonbillable") + F.col("away")).cast("bigint").alias("_hours"),
+        F.sum("fte").cast("bigint").alias("_fte"), F.sum(F.when(with_fte, F.col("revenue"))).alias("_staffed"))
+    profit = F.col("revenue") - F.col("_cost")
+    wide = sums.select("year", "division", "revenue", profit.alias("profit"), pct(profit, F.col("revenue")).alias("margin_pct"),
+                       pct(F.col("_billable"), F.col("_hours")).alias("billable_pct"),
+                       div_round(F.col("_staffed"), F.coalesce("_fte", F.lit(0).cast("bigint")), 2).alias("revenue_per_fte"))
     metrics = ["revenue", "profit", "margin_pct", "billable_pct", "revenue_per_fte"]
     long = wide.select("year", "division", F.explode(F.array(*[
         F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in metrics])).alias("m"))

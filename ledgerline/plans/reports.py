@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.dates import calendar_age
 from ledgerline.functions.numbers import pct
 from ledgerline.operators.calendars import period_starts
+from ledgerline.operators.hierarchy import cut_lineage
 from ledgerline.operators.recurrence import iterate_states
 from ledgerline.operators.relational import rows_on_first_date, rows_on_last_date, top_rank
 from ledgerline.plans.holdings import holdings
@@ -83,6 +84,11 @@ def dividend_summary(daily: DataFrame, by: str = "portfolio", n: int = 3) -> Dat
 
 def yearly_dividends_from_feeds(quotes: DataFrame, dividends: DataFrame, lots: DataFrame, by: str = "portfolio",
                                 end: dt.date = END_DATE) -> DataFrame:
+    return yearly_dividends_from_prices(merge_price_feed(quotes, dividends), lots, by, end)
+
+
+def yearly_dividends_from_prices(prices: DataFrame, lots: DataFrame, by: str = "portfolio",
+                                 end: dt.date = END_DATE) -> DataFrame:
     """``yearly_dividends`` of the daily valuation, touching only dividend days.
 
     A lot receives a dividend on each priced day from its lot date to ``end`` whose dividend is
@@ -91,7 +97,7 @@ def yearly_dividends_from_feeds(quotes: DataFrame, dividends: DataFrame, lots: D
     groups are every (``by``, year) with valuation rows, that is every year a lot is held.
     """
     h = holdings(lots).where(F.col("lot_date") <= F.lit(end)).withColumnRenamed("portfolio_name", "portfolio")
-    paid = (merge_price_feed(quotes, dividends)
+    paid = (prices
             .where((F.col("dividend_amount") != 0) & (F.col("date") <= F.lit(end)))
             .select("ticker", "date", "dividend_amount", F.year("date").alias("year")))
     lot_years = h.select(by, "ticker", "lot_date", "shares",
@@ -343,7 +349,11 @@ def period_start_values(quotes: DataFrame, dividends: DataFrame, lots: DataFrame
 
 def period_end_lot_values(quotes: DataFrame, dividends: DataFrame, lots: DataFrame, grain: str = "year",
                           end: dt.date = END_DATE) -> DataFrame:
-    """Each lot's value on the last valued day of every period it is held, from the feeds.
+    return lot_values_at_period_ends(merge_price_feed(quotes, dividends), lots, grain, end)
+
+
+def lot_values_at_period_ends(prices: DataFrame, lots: DataFrame, grain: str = "year", end: dt.date = END_DATE) -> DataFrame:
+    """Each lot's value on the last valued day of every period it is held, from merged prices.
 
     Every lot has a valuation row on every day from its lot date to ``end``, so the last valued day
     of a (portfolio, ticker, period) is the period's last day, or ``end`` in the final period, and
@@ -354,7 +364,7 @@ def period_end_lot_values(quotes: DataFrame, dividends: DataFrame, lots: DataFra
     if grain not in ("year", "month"):
         raise ValueError(f"grain must be 'year' or 'month', not {grain!r}")
     h = holdings(lots)
-    filled = filled_daily_closes(merge_price_feed(quotes, dividends), h, end)
+    filled = filled_daily_closes(prices, h, end)
     stop = F.lit(end)
     if grain == "year":
         ends = F.transform(F.sequence(F.year("lot_date"), F.year(stop)),
@@ -378,8 +388,13 @@ def _period_cols(grain: str) -> dict[str, F.Column]:
 
 def period_end_value_from_feeds(quotes: DataFrame, dividends: DataFrame, lots: DataFrame, grain: str = "year",
                                 end: dt.date = END_DATE) -> DataFrame:
+    return period_end_value_from_prices(merge_price_feed(quotes, dividends), lots, grain, end)
+
+
+def period_end_value_from_prices(prices: DataFrame, lots: DataFrame, grain: str = "year",
+                                 end: dt.date = END_DATE) -> DataFrame:
     """``period_end_value`` of the daily valuation, valuing only the period-end days."""
-    valued = period_end_lot_values(quotes, dividends, lots, grain, end)
+    valued = lot_values_at_period_ends(prices, lots, grain, end)
     periods = _period_cols(grain)
     name = f"{grain}_end_value"
     return (valued.groupBy("portfolio", *[c.alias(n) for n, c in periods.items()])
@@ -472,8 +487,8 @@ def value_change_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dividend_yield_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return dividend_yield(None, yearly_dividends_from_feeds(t.quotes, t.dividends, t.lots, "portfolio"),
-                          period_end_value_from_feeds(t.quotes, t.dividends, t.lots, "year"))
+    prices = cut_lineage(merge_price_feed(t.quotes, t.dividends))
+    return dividend_yield(None, yearly_dividends_from_prices(prices, t.lots), period_end_value_from_prices(prices, t.lots))
 
 
 def sector_allocation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -513,8 +528,8 @@ def lot_holding_age_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def value_projection_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return value_projection(period_end_value_from_feeds(t.quotes, t.dividends, t.lots, "year"),
-                            yearly_dividends_from_feeds(t.quotes, t.dividends, t.lots, "portfolio"))
+    prices = cut_lineage(merge_price_feed(t.quotes, t.dividends))
+    return value_projection(period_end_value_from_prices(prices, t.lots), yearly_dividends_from_prices(prices, t.lots))
 
 
 def period_start_values_report(spark: SparkSession, tables_dir: str) -> DataFrame:

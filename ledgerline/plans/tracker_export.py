@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import display_time, iso_instant
 from ledgerline.functions.text import clean_text, json_field_list, json_field_text
-from ledgerline.operators.hierarchy import cut_lineage, levels
+from ledgerline.operators.hierarchy import cut_lineage, cycle_members, levels, subtree_totals
 from ledgerline.operators.relational import latest_per_key
 from ledgerline.operators.streaks import label_global_streaks
 from ledgerline.operators.timeseries import day_spine, month_spine
@@ -183,41 +183,37 @@ def time_in_status(issues: DataFrame, statuses: DataFrame, open_until: str = OPE
             .agg(F.sum("seconds").cast("bigint").alias("seconds")))
 
 
-def _project_subtrees(projects: DataFrame) -> DataFrame:
-    """(project, ancestor) pairs, self included, walking up parent links until no new pair appears.
+def _subtree_counts(nodes: DataFrame, own: DataFrame, rooted: DataFrame) -> DataFrame:
+    """``n`` and ``n_open`` of ``own`` summed over each of ``nodes`` (id, parent_id) and all below it.
 
-    New pairs are anti-joined against the pairs found so far, so cycles and missing parents end the
-    walk instead of looping.
+    The members of a cycle are all below each other, so they count as one node without a parent, and
+    what remains is a forest.
     """
-    edges = projects.select(F.col("id").alias("_a"), F.col("parent.id").alias("_up")).where(F.col("_up").isNotNull())
-    known = projects.select(F.col("id").alias("project"), F.col("id").alias("ancestor"))
-    known = cut_lineage(known)
-    frontier = known
-    while True:
-        step = (frontier.join(edges, frontier["ancestor"] == edges["_a"])
-                .select("project", F.col("_up").alias("ancestor"))
-                .join(known, ["project", "ancestor"], "left_anti").distinct())
-        step = cut_lineage(step)
-        if step.isEmpty():
-            break
-        known = cut_lineage(known.unionByName(step))
-        frontier = step
-    return known
+    cycles = cut_lineage(cycle_members(nodes, "id", "parent_id", rooted))
+    of_parent = cycles.select(F.col("id").alias("parent_id"), F.col("cycle_id").alias("_parent_cycle"))
+    placed = nodes.join(cycles, "id", "left").join(of_parent, "parent_id", "left").select(
+        "id", F.coalesce("cycle_id", "id").alias("group"),
+        F.when(F.col("cycle_id").isNull(), F.coalesce("_parent_cycle", "parent_id")).alias("up"))
+    placed = cut_lineage(placed)
+    forest = placed.join(own.withColumnRenamed("project", "id"), "id", "left").groupBy("group").agg(
+        F.max("up").alias("up"), *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("n", "n_open")])
+    totals = subtree_totals(forest, "group", "up", ["n", "n_open"], placed.select("group").distinct())
+    return placed.select("id", "group").join(totals, "group").drop("group")
 
 
 def project_rollup_issue_counts(projects: DataFrame, issues: DataFrame) -> DataFrame:
     """Issues per project and per project subtree (itself and everything below), with open counts."""
     cur = latest_issues(issues).select(F.col("project.id").alias("project"), F.col("closed_on").isNull().alias("open"))
-    own = cur.groupBy("project").agg(F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("open"), 1)).alias("n_open"))
-    pairs = _project_subtrees(projects)
-    sub = (pairs.join(own, "project").groupBy("ancestor")
-           .agg(F.sum("n").alias("subtree_issues"), F.sum("n_open").alias("subtree_open")))
-    nodes = projects.select("id", F.col("parent.id").alias("parent_id"))
+    own = cut_lineage(cur.groupBy("project").agg(
+        F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("open"), 1)).alias("n_open")))
+    nodes = projects.select("id", F.col("parent.id").alias("parent_id")).distinct()
     lv = levels(nodes, "id", "parent_id").select("id", "level")
+    sub = _subtree_counts(nodes, own, lv).select(
+        "id", F.col("n").alias("subtree_issues"), F.col("n_open").alias("subtree_open"))
     out = (projects.select(F.col("id").alias("project_id"), "identifier")
            .join(lv.withColumnRenamed("id", "project_id"), "project_id", "left")
            .join(own.withColumnRenamed("project", "project_id"), "project_id", "left")
-           .join(sub.withColumnRenamed("ancestor", "project_id"), "project_id", "left"))
+           .join(sub.withColumnRenamed("id", "project_id"), "project_id", "left"))
     zero = F.lit(0).cast("bigint")
     return out.select("project_id", "identifier", "level", F.coalesce("n", zero).alias("own_issues"),
                       F.coalesce("subtree_issues", zero).cast("bigint").alias("subtree_issues"),
@@ -302,10 +298,10 @@ def issue_report(issues: DataFrame, fields: DataFrame, report_fields: Sequence[s
     """One flat row per current issue: what it is, where it belongs, how it went and who spoke last.
 
     Codes of custom fields are replaced by their labels, element by element in lists; text that is no
-    known code stays as it is. An issue's own parent and children are looked up, all else comes from
-    the issue's document in one pass.
+    known code stays as it is. The current issues are stored once; a parent's subject and the children
+    are looked up among them, for the issues that have any.
     """
-    cur = latest_issues(issues)
+    cur = cut_lineage(latest_issues(issues))
     # One entry per configured value, gathered into a single lookup value for all issues.
     labels = enum_mapping(fields).select(F.struct(F.concat_ws("\u0001", "field_name", "value").alias("key"), "label").alias("e"))
     labels = labels.agg(F.map_from_entries(F.collect_list("e"))).scalar()
@@ -320,15 +316,17 @@ def issue_report(issues: DataFrame, fields: DataFrame, report_fields: Sequence[s
 
     children = cur.where("parent.id is not null").groupBy(F.col("parent.id").alias("id")).agg(
         F.count("*").alias("child_issues"), F.sum("spent_hours").alias("child_hours"))
-    parents = cur.select(F.col("id").alias("parent_id"), F.col("subject").alias("parent_subject"))
+    subjects = cur.select(F.col("id").alias("_parent"), F.col("subject").alias("parent_subject"))
+    parents = cur.where("parent.id is not null").select("id", F.col("parent.id").alias("_parent")).join(
+        subjects, "_parent").drop("_parent")
     created, closed = iso_instant(F.col("created_on")), iso_instant(F.col("closed_on"))
     last = F.try_element_at(F.col("journals"), F.lit(-1))
     changes = F.flatten(F.transform("journals", lambda j: F.coalesce(j["details"], F.array())))
     flat = cur.withColumns({"_labels": labels, "parent_id": F.col("parent.id")}).select(
-        "id", "subject", F.col("tracker.name").alias("tracker"), F.col("status.name").alias("status"),
+        "id", "parent_id", "subject", F.col("tracker.name").alias("tracker"), F.col("status.name").alias("status"),
         F.col("priority.name").alias("priority"), "done_ratio",
         F.col("project.id").alias("project_id"), F.col("project.name").alias("project"),
-        F.col("category.name").alias("category"), F.col("fixed_version.name").alias("version"), "parent_id",
+        F.col("category.name").alias("category"), F.col("fixed_version.name").alias("version"),
         F.col("author.name").alias("author"), F.col("assigned_to.name").alias("assignee"),
         F.to_date(created).alias("created"), F.to_date(closed).alias("closed"), F.datediff(closed, created).alias("days_open"),
         "start_date", "due_date", "estimated_hours", "spent_hours",
@@ -337,7 +335,7 @@ def issue_report(issues: DataFrame, fields: DataFrame, report_fields: Sequence[s
         F.size(F.filter(changes, lambda d: (d["property"] == "attr") & (d["name"] == "status_id"))).alias("status_changes"),
         display_time(last["created_on"]).alias("last_entry_on"), last["user"]["name"].alias("last_entry_by"),
         clean_text(last["notes"]).alias("last_note"), clean_text(F.col("description")).alias("description"))
-    return flat.join(parents, "parent_id", "left").join(children, "id", "left")
+    return flat.join(parents, "id", "left").join(children, "id", "left")
 
 
 def _t(spark: SparkSession, tables_dir: str) -> Tables:
