@@ -20,16 +20,11 @@ from ledgerline.plans.valuation import END_DATE, VALUATION_COLUMNS, filled_daily
 from ledgerline.session import job_folder, prepare
 from ledgerline.sources import schemas
 from ledgerline.sources.files import read_holdings_csv
-from ledgerline.sources.sinks import (path_exists, publish, published, read_csv_version, write_csv_version,
-                                      write_table)
+from ledgerline.sources.sinks import (publish, published, read_csv_version, read_table_version, write_csv_version,
+                                      write_table, write_table_version)
 from ledgerline.sources.tables import Tables
 
 
-def _read(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(path)
-
-
 PRICES_SCHEMA = "date date, ticker string, closing_price decimal(10,2), dividend_amount decimal(10,2)"
 VALUATION_SCHEMA = ("date date, ticker string, lot_date date, shares int, closing_price decimal(10,2), "
                     "portfolio_value decimal(21,2), received_dividends decimal(21,2), name string, portfolio string")
@@ -173,32 +168,38 @@ def nightly_portfolio_refresh_job(spark: SparkSession, tables_dir: str, out_dir:
 
     The valuation is extended: only days from the first changed price or lot on are valued, on a night
     without changes none but new ones. A run after a stop does the same, whatever the feeds hold by then.
-    ``stop_before`` ends the run before the named step, as a stop would.
+    Each table is published as a whole when it is complete and read with ``read_table_version``, so readers
+    find last night's until then. ``stop_before`` ends the run before the named step, as a stop would.
     """
     t = Tables(spark, tables_dir)
 
     def valuation() -> DataFrame:
         return read_valuation(spark, f"{out_dir}/daily_valuation")
 
+    def store(name: str, table: DataFrame) -> None:
+        write_table_version(table, f"{out_dir}/{name}")
+
+    def stored(name: str) -> DataFrame | None:
+        return read_table_version(spark, f"{out_dir}/{name}")
+
     steps = {
-        "prices": lambda: write_table(prices_plan.merge_price_feed(t.quotes, t.dividends), f"{out_dir}/prices"),
-        "holdings": lambda: (write_table(holdings_plan.holdings(t.lots), f"{out_dir}/holdings"),
-                             write_table(holdings_plan.holdings_violations(t.lots), f"{out_dir}/holdings_quarantine")),
-        "daily_valuation": lambda: extend_valuation(spark, f"{out_dir}/daily_valuation", _read(spark, f"{out_dir}/prices"),
-                                                    _read(spark, f"{out_dir}/holdings"), end, ALL_DAYS),
-        "month_end_value": lambda: write_table(reports.period_end_value(valuation(), "month"),
-                                               f"{out_dir}/month_end_value"),
-        "year_end_value": lambda: write_table(reports.period_end_value(valuation(), "year"),
-                                              f"{out_dir}/year_end_value"),
-        "dividend_summary": lambda: write_table(reports.dividend_summary(valuation()), f"{out_dir}/dividend_summary"),
+        "prices": lambda: store("prices", prices_plan.merge_price_feed(t.quotes, t.dividends)),
+        "holdings": lambda: (store("holdings", holdings_plan.holdings(t.lots)),
+                             store("holdings_quarantine", holdings_plan.holdings_violations(t.lots))),
+        "daily_valuation": lambda: extend_valuation(spark, f"{out_dir}/daily_valuation", stored("prices"), stored("holdings"),
+                                                    end, ALL_DAYS),
+        "month_end_value": lambda: store("month_end_value", reports.period_end_value(valuation(), "month")),
+        "year_end_value": lambda: store("year_end_value", reports.period_end_value(valuation(), "year")),
+        "dividend_summary": lambda: store("dividend_summary", reports.dividend_summary(valuation())),
     }
     for name in REFRESH_STEPS:
         if name == stop_before:
             break
         steps[name]()
-    if not path_exists(spark, f"{out_dir}/year_end_value"):
+    values = stored("year_end_value")
+    if values is None:
         return spark.createDataFrame([], "portfolio string, year int, year_end_value decimal(31,2)")
-    return spark.read.parquet(f"{out_dir}/year_end_value")
+    return values
 
 
 def load_ledger_job(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:

@@ -71,6 +71,22 @@ def published(spark: SparkSession, folder: str) -> str | None:
     return None
 
 
+def write_table_version(df: DataFrame, target: str) -> None:
+    """Write Parquet into a new version folder below ``target``, then publish that version.
+
+    A stop at any moment leaves the version published before it readable, unlike an overwrite in place.
+    """
+    version = f"version-{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(f"{target}/{version}")
+    publish(df.sparkSession, target, version)
+
+
+def read_table_version(spark: SparkSession, target: str) -> DataFrame | None:
+    """The published version of a table, or None before the first."""
+    version = published(spark, target)
+    return spark.read.parquet(f"{target}/{version}") if version else None
+
+
 def write_csv_version(df: DataFrame, target: str) -> None:
     """Write headed UTF-8 CSV into a new version folder below ``target``, then publish that version."""
     version = f"version-{uuid.uuid4().hex[:12]}"

@@ -3,10 +3,11 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.plans import jobs, reports, tracker_import, valuation
-from ledgerline.sources.sinks import path_exists
+from ledgerline.sources.sinks import path_exists, read_table_version, write_table_version
 from ledgerline.streaming import latest
 
 
@@ -107,6 +108,37 @@ def test_csv_export_round_trips(spark, sf0001, scratch):
     assert sorted(jobs.read_valuation_csv(spark, os.path.join(scratch, "daily_valuation_csv")).collect()) == before
 
 
+def test_a_table_stays_readable_when_its_next_version_fails(spark, scratch):
+    table = os.path.join(scratch, "table")
+    assert read_table_version(spark, table) is None
+    write_table_version(spark.range(3), table)
+    before = read_table_version(spark, table)
+    with pytest.raises(Exception, match="made to fail"):
+        write_table_version(spark.range(5).select(F.when(F.col("id") < 4, F.col("id")).otherwise(F.raise_error(F.lit("made to fail")))), table)
+    assert read_table_version(spark, table).count() == 3
+    write_table_version(spark.range(7), table)
+    assert (before.count(), read_table_version(spark, table).count()) == (3, 7)
+
+
+def test_refreshed_month_ends_equal_a_fresh_build(spark, sf0001, scratch):
+    # The first night lacks the lots of the last half year, and ends earlier.
+    quotes, dividends, lots = (spark.read.parquet(f"{sf0001}/{n}.parquet") for n in ("quotes", "dividends", "lots"))
+    early = _changed_tables(spark, os.path.join(scratch, "in"), quotes=quotes, dividends=dividends, lots=lots.where("lot_date < '2024-07-01'"))
+    out = os.path.join(scratch, "out")
+    jobs.nightly_portfolio_refresh_job(spark, early, out, end=dt.date(2024, 6, 30))
+    before = read_table_version(spark, f"{out}/month_end_value")
+    jobs.nightly_portfolio_refresh_job(spark, sf0001, out)
+    after = read_table_version(spark, f"{out}/month_end_value")
+    assert _same(after, reports.month_end_value_report(spark, sf0001))
+    key = ["portfolio", "year", "month"]
+    old = {tuple(r[k] for k in key): r["month_end_value"] for r in before.collect()}
+    new = {tuple(r[k] for k in key): r["month_end_value"] for r in after.collect()}
+    restated = {tuple(r[k] for k in key): (r["previous_value"], r["month_end_value"])
+                for r in reports.restated_month_ends(before, after).collect()}
+    assert restated == {k: (old.get(k), v) for k, v in new.items() if k not in old or old[k] != v}
+    assert restated
+
+
 def test_nightly_refresh_resumes_after_a_stop(spark, sf0001, scratch):
     stopped = jobs.nightly_portfolio_refresh_job(spark, sf0001, scratch, stop_before="month_end_value")
     assert stopped.count() == 0
@@ -206,7 +238,7 @@ def test_a_stopped_refresh_takes_prices_that_were_corrected_since(spark, sf0001,
     # All tables equal those of a fresh build, and a night without changes values no day again.
     jobs.nightly_portfolio_refresh_job(spark, folder, os.path.join(scratch, "fresh"))
     for table in ("prices", "holdings", "month_end_value", "year_end_value", "dividend_summary"):
-        assert _same(spark.read.parquet(f"{out}/{table}"), spark.read.parquet(f"{scratch}/fresh/{table}"))
+        assert _same(read_table_version(spark, f"{out}/{table}"), read_table_version(spark, f"{scratch}/fresh/{table}"))
     batches = {name for name in os.listdir(f"{out}/daily_valuation") if name.startswith("days-")}
     jobs.nightly_portfolio_refresh_job(spark, folder, out)
     assert batches == {name for name in os.listdir(f"{out}/daily_valuation") if name.startswith("days-")}
