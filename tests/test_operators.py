@@ -10,7 +10,9 @@ from ledgerline.functions.numbers import pct
 from ledgerline.operators.hierarchy import closure, levels, subtree_totals, unplaced
 from ledgerline.operators.recurrence import iterate_states
 from ledgerline.operators.streaks import label_global_streaks, label_streaks
+from ledgerline.operators import timeseries
 from ledgerline.operators.timeseries import asof_latest, forward_fill
+from ledgerline.plans.valuation import value_lots
 
 
 def _labels(flags):
@@ -208,3 +210,14 @@ def test_every_external_id_of_a_description_is_found(spark):
     # Made-up descriptions.
     df = spark.createDataFrame([("old Xid: A1 Xid: B2\r\nXid: X12",), (None,)], "description string")
     assert [r[0] for r in df.select(xid_tokens(F.col("description"))).collect()] == [["A1 Xid: B2", "B2", "X12"], None]
+
+
+def test_no_task_values_many_more_lot_days_than_others(spark, monkeypatch):
+    monkeypatch.setattr(timeseries, "DAYS_PER_TASK", 500)
+    lots = spark.createDataFrame([(dt.date(2023, 1, 1), f"T{i}", 2, "n", "p") for i in range(10)],
+                                 "lot_date date, ticker string, shares int, name string, portfolio_name string")
+    closes = spark.createDataFrame([("T1", dt.date(2023, 1, 2), 1.5, 0.0)], "ticker string, date date, closing_price double, dividend_amount double")
+    valued = value_lots(closes.selectExpr("ticker", "date", "cast(closing_price as decimal(10,2)) closing_price",
+                                          "cast(dividend_amount as decimal(10,2)) dividend_amount"), lots, dt.date(2023, 12, 31))
+    tasks = [r[1] for r in valued.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == 3650 and len(tasks) == 8 and max(tasks) < 1000
