@@ -176,6 +176,11 @@ def nightly_portfolio_refresh_job(spark: SparkSession, tables_dir: str, out_dir:
     def valuation() -> DataFrame:
         return read_valuation(spark, f"{out_dir}/daily_valuation")
 
+    def period_ends(grain: str) -> DataFrame:
+        # The valuation has every day up to ``end``, so a period's last one is known and only its rows are ranked.
+        last = F.last_day("date") if grain == "month" else F.make_date(F.year("date"), F.lit(12), F.lit(31))
+        return reports.period_end_value(valuation().where(F.col("date") == F.least(last, F.lit(end))), grain)
+
     def store(name: str, table: DataFrame) -> None:
         write_table_version(table, f"{out_dir}/{name}")
 
@@ -188,8 +193,8 @@ def nightly_portfolio_refresh_job(spark: SparkSession, tables_dir: str, out_dir:
                              store("holdings_quarantine", holdings_plan.holdings_violations(t.lots))),
         "daily_valuation": lambda: extend_valuation(spark, f"{out_dir}/daily_valuation", stored("prices"), stored("holdings"),
                                                     end, ALL_DAYS),
-        "month_end_value": lambda: store("month_end_value", reports.period_end_value(valuation(), "month")),
-        "year_end_value": lambda: store("year_end_value", reports.period_end_value(valuation(), "year")),
+        "month_end_value": lambda: store("month_end_value", period_ends("month")),
+        "year_end_value": lambda: store("year_end_value", period_ends("year")),
         "dividend_summary": lambda: store("dividend_summary", reports.dividend_summary(valuation())),
     }
     for name in REFRESH_STEPS:

@@ -257,3 +257,18 @@ def test_issues_created_in_an_empty_tracker_get_ids(spark, sf0001):
     plan = tracker_import.plan_upsert_detail(rows, issues.limit(0), statuses)
     created = tracker_import.apply_upsert(issues.limit(0), plan, statuses).where("origin = 'created'").select("id").collect()
     assert created and len({r.id for r in created}) == len(created) and None not in {r.id for r in created}
+
+
+def test_period_reports_rank_only_the_last_days_of_periods(spark, sf0001, scratch, monkeypatch):
+    given, report = [], reports.period_end_value
+    monkeypatch.setattr(reports, "period_end_value", lambda daily, grain: given.append(daily) or report(daily, grain))
+    end = dt.date(2024, 5, 20)
+    lots = spark.createDataFrame([(dt.date(2024, 3, 5), "AB", 2, "n", "p")], "lot_date date, ticker string, shares int, name string, portfolio_name string")
+    quotes = spark.createDataFrame([("AB", dt.date(2024, 3, 6), 1.5, dt.datetime(2024, 3, 7))], "ticker string, trade_date date, close double, received_at timestamp")
+    dividends = spark.createDataFrame([], "ticker string, ex_time timestamp, amount double")
+    tables = _changed_tables(spark, f"{scratch}/in", lots=lots, quotes=quotes, dividends=dividends)
+    jobs.nightly_portfolio_refresh_job(spark, tables, f"{scratch}/out", end=end)
+    assert [sorted(r.date for r in daily.collect()) for daily in given] == [
+        [dt.date(2024, 3, 31), dt.date(2024, 4, 30), end], [end]]
+    months = read_table_version(spark, f"{scratch}/out/month_end_value").collect()
+    assert {(r.month, str(r.month_end_value)) for r in months} == {(3, "3.00"), (4, "3.00"), (5, "3.00")}
