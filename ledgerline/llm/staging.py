@@ -8,12 +8,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.session import shared_folder
+from ledgerline.session import prepare, shared_folder
 
 
 def read_corpus_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One landed table of a folder, for example ``documents``."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    return prepare(spark).read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:

@@ -21,7 +21,7 @@ from ledgerline.llm.staging import read_corpus_table
 
 WORD = re.compile(r"[^\W_]+")
 DIMENSIONS = 1 << 20
-CACHED_WORDS = 500_000
+CACHED_WORDS = 100_000
 
 
 @dataclass(frozen=True)

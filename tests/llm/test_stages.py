@@ -63,3 +63,18 @@ def test_number_signs_are_no_letters(spark):
     docs = spark.createDataFrame([(1, "½ 12 ² Ⅷ"), (2, "one")], "doc_id long, text string")
     model = language_id.fit_languages(spark.createDataFrame([("one two", "xx"), ("drei vier", "yy")], "text string, lang string"))
     assert {r["doc_id"]: r["lang_pred"] for r in language_id.identify_languages(docs, model).collect()} == {1: "und", 2: "xx"}
+
+
+def test_texts_reach_python_in_small_batches(spark, tmp_path):
+    import pyarrow as pa
+
+    from ledgerline.llm.staging import read_corpus_table
+
+    spark.range(0, 3000, 1, 1).selectExpr("id as doc_id", "repeat('a', 4000) as text").write.parquet(f"{tmp_path}/documents.parquet")
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"size": pa.array([batch.nbytes], pa.int64())})
+
+    found = read_corpus_table(spark, str(tmp_path), "documents").mapInArrow(sizes, "size long").collect()
+    assert sum(r.size for r in found) > 12_000_000 and max(r.size for r in found) < 3_000_000
