@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.numbers import money
-from ledgerline.operators.timeseries import as_date, day_spine
+from ledgerline.operators.timeseries import DAYS_PER_TASK, as_date, day_spine, dealt_day_spine
 from ledgerline.plans.holdings import holdings
 from ledgerline.plans.prices import latest_quotes
 from ledgerline.plans.valuation import END_DATE, filled_daily_closes
@@ -23,26 +24,37 @@ def closes_as_known(quotes: DataFrame, starts: DataFrame, end: dt.date | str = E
     days, and the latest trade date wins on each. ``starts`` has the day each ticker is filled from.
     """
     received = F.to_date("received_at")
+    # All that follows is done ticker by ticker, so quotes are dealt once, over as many tasks as they need.
+    tasks = max(1, math.ceil(quotes.count() / DAYS_PER_TASK))
     deliveries = (quotes.join(starts, "ticker").where(F.col("trade_date").between(F.col("start"), as_date(end)))
-                  .groupBy("ticker", "trade_date", received.alias("received"))
+                  .repartition(tasks, "ticker").groupBy("ticker", "trade_date", received.alias("received"))
                   .agg(money(F.max_by("close", "received_at")).alias("close")))
     of_date = Window.partitionBy("ticker", "trade_date")
+    following = F.lead("received").over(of_date.orderBy("received"))
+    never = F.lit(dt.date(9999, 12, 31))
     held = deliveries.select(
         "ticker", "trade_date", "close", F.greatest("received", "trade_date").alias("from"),
-        F.greatest(F.lead("received").over(of_date.orderBy("received")), "trade_date").alias("_next"),
-        F.lead("received").over(of_date.orderBy("received")).isNull().alias("is_last"))
-    never = F.lit(dt.date(9999, 12, 31))
-    held = held.withColumn("next", F.when(F.col("is_last"), never).otherwise(F.col("_next")))
-    for_good = held.groupBy("ticker", "trade_date").agg(
-        F.greatest(F.min("from"), F.max(F.when(F.col("close").isNull(), F.col("next")))).alias("for_good"))
-    later = Window.partitionBy("ticker").orderBy("trade_date").rowsBetween(1, Window.unboundedFollowing)
-    replaced = for_good.withColumn("replaced", F.coalesce(F.min("for_good").over(later), never)).drop("for_good")
-    spans = held.where("close is not null").join(replaced, ["ticker", "trade_date"]).withColumn(
+        F.when(following.isNull(), never).otherwise(F.greatest(following, "trade_date")).alias("next"))
+    for_good = held.withColumn("for_good", F.greatest(
+        F.min("from").over(of_date), F.max(F.when(F.col("close").isNull(), F.col("next"))).over(of_date)))
+    # Latest date first, as a frame that ends before the current row is kept up, while one after it is computed anew for each.
+    later = Window.partitionBy("ticker").orderBy(F.unix_date("trade_date").cast("bigint").desc()).rangeBetween(Window.unboundedPreceding, -1)
+    replaced = for_good.withColumn("replaced", F.coalesce(F.min("for_good").over(later), never))
+    spans = replaced.where("close is not null").withColumn(
         "until", F.least(F.date_sub("next", 1), F.date_sub("replaced", 1), as_date(end)))
     days = day_spine(spans, "from", F.col("until"), ["ticker", "trade_date", "close"])
     return days.groupBy("ticker", "date").agg(F.max_by("close", "trade_date").alias("first_close"))
 
 
+def position_spans(lots: DataFrame, end: dt.date | str = END_DATE) -> DataFrame:
+    """The shares a portfolio holds of a ticker, one row for each period (``from``, ``until``) between its purchases."""
+    bought = (lots.where(F.col("lot_date") <= as_date(end)).groupBy("portfolio_name", "ticker", F.col("lot_date").alias("from"))
+              .agg(F.sum("shares").alias("bought")))
+    in_order = Window.partitionBy("portfolio_name", "ticker").orderBy("from")
+    return bought.select("portfolio_name", "ticker", "from", F.sum("bought").over(in_order).alias("shares"),
+                         F.coalesce(F.date_sub(F.lead("from").over(in_order), 1), as_date(end)).alias("until"))
+
+
 def valuation_restatements(quotes: DataFrame, lots: DataFrame, end: dt.date | str = END_DATE) -> DataFrame:
     """Portfolio days whose value by today's prices differs from the value known on the day itself.
 
@@ -52,16 +64,15 @@ def valuation_restatements(quotes: DataFrame, lots: DataFrame, end: dt.date | st
     prices = latest_quotes(quotes).select(F.col("trade_date").alias("date"), "ticker", money("close").alias("closing_price"),
                                           F.lit(0).cast("decimal(10,2)").alias("dividend_amount"))
     starts = lots.groupBy("ticker").agg(F.min("lot_date").alias("start"))
-    closes = filled_daily_closes(prices, lots, end).join(closes_as_known(quotes, starts, end), ["ticker", "date"], "left").select(
-        "ticker", "date", "first_close", F.col("closing_price").alias("final_close"))
-    days = day_spine(lots, "lot_date", end, ["ticker", "shares", "portfolio_name"]).join(closes, ["ticker", "date"])
-    changed = ~F.col("first_close").eqNullSafe(F.col("final_close"))
-    positions = days.groupBy(F.col("portfolio_name").alias("portfolio"), "date", "ticker").agg(
-        F.sum(F.col("shares") * F.col("first_close")).alias("first"),
-        F.sum(F.col("shares") * F.col("final_close")).alias("final"), F.max(changed).alias("changed"))
-    totals = positions.groupBy("portfolio", "date").agg(
-        F.sum("first").cast("decimal(31,2)").alias("first_value"), F.sum("final").cast("decimal(31,2)").alias("final_value"),
-        F.count_if("changed").alias("tickers"))
+    days = dealt_day_spine(position_spans(lots, end), "from", F.col("until"), ["ticker", "shares", "portfolio_name"], ["ticker", "date"])
+    # Merge joins, as days look no larger than the few rows they come from and would be broadcast.
+    final_closes = filled_daily_closes(prices, lots, end).select("ticker", "date", F.col("closing_price").alias("final_close"))
+    positions = (days.join(final_closes.hint("merge"), ["ticker", "date"])
+                 .join(closes_as_known(quotes, starts, end).hint("merge"), ["ticker", "date"], "left"))
+    totals = positions.groupBy(F.col("portfolio_name").alias("portfolio"), "date").agg(
+        F.sum(F.col("shares") * F.col("first_close")).cast("decimal(31,2)").alias("first_value"),
+        F.sum(F.col("shares") * F.col("final_close")).cast("decimal(31,2)").alias("final_value"),
+        F.count_if(~F.col("first_close").eqNullSafe(F.col("final_close"))).alias("tickers"))
     return totals.where(~F.col("first_value").eqNullSafe(F.col("final_value"))).select(
         "portfolio", "date", "first_value", "final_value",
         (F.col("final_value") - F.col("first_value")).cast("decimal(32,2)").alias("difference"), "tickers")
