@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.numbers import pct
-from ledgerline.operators.timeseries import as_date, day_spine
+from ledgerline.operators.timeseries import as_date, dealt_day_spine
 from ledgerline.plans.holdings import holdings
 from ledgerline.plans.prices import merge_price_feed
 from ledgerline.plans.valuation import END_DATE, filled_daily_closes, lot_entry_price
@@ -55,7 +55,7 @@ def time_weighted_returns(prices: DataFrame, lots: DataFrame, end: dt.date | str
     by_day = Window.partitionBy("ticker").orderBy("date")
     closes = filled_daily_closes(prices, lots, end).select(
         "ticker", "date", "closing_price", "dividend_amount", F.lag("closing_price").over(by_day).alias("before"))
-    days = day_spine(lots, "lot_date", end, ["ticker", "lot_date", "shares", "portfolio_name"])
+    days = dealt_day_spine(lots, "lot_date", end, ["ticker", "lot_date", "shares", "portfolio_name"], ["ticker", "date"])
     counted = (F.col("date") > F.col("lot_date")) & F.col("before").isNotNull()
     daily = days.join(closes, ["ticker", "date"], "left").groupBy(F.col("portfolio_name").alias("portfolio"), "date").agg(
         F.sum(F.when(counted, F.col("shares") * F.col("before"))).alias("base"),

@@ -12,6 +12,7 @@ from ledgerline.operators.recurrence import iterate_states
 from ledgerline.operators.streaks import label_global_streaks, label_streaks
 from ledgerline.operators import timeseries
 from ledgerline.operators.timeseries import asof_latest, forward_fill
+from ledgerline.plans.performance import time_weighted_returns
 from ledgerline.plans.valuation import value_lots
 
 
@@ -221,3 +222,10 @@ def test_no_task_values_many_more_lot_days_than_others(spark, monkeypatch):
                                           "cast(dividend_amount as decimal(10,2)) dividend_amount"), lots, dt.date(2023, 12, 31))
     tasks = [r[1] for r in valued.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(tasks) == 3650 and len(tasks) == 8 and max(tasks) < 1000
+
+
+def test_monthly_returns_deal_lot_days_out(spark, capsys):
+    lots = spark.createDataFrame([(dt.date(2023, 1, 1), "T1", 2, "n", "p")], "lot_date date, ticker string, shares int, name string, portfolio_name string")
+    prices = spark.createDataFrame([], "date date, ticker string, closing_price decimal(10,2), dividend_amount decimal(10,2)")
+    time_weighted_returns(prices, lots).explain()
+    assert "REPARTITION_BY_NUM" in capsys.readouterr().out
