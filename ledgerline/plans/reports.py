portfolio_daily_totals: value the lot days once, not twice

Symptom: portfolio_daily_totals shuffled 139 MB to report on 0.01 GB of tables, and valued every day of every lot twice.
Evidence: The daily totals feed both the rows and the sum over all portfolios. Each read other columns of them, so Spark planned the whole valuation for each, and then shuffled all rows once more to join them by date.
Fix: The daily totals are checkpointed and read for both. The sum over all portfolios has one row for each calendar day at any number of portfolios, and is broadcast.
Effect: at 1 GB of input CPU 589 -> 464 s, shuffle 2.22 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 2107 -> 1586 s, shuffle 15.01 -> 8.88 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 471 -> 471 MB; with hot keys, at 1 GB of input CPU 550 -> 409 s, shuffle 1.88 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -225,9 +225,12 @@ def portfolio_daily_totals(daily: DataFrame) -> DataFrame:
          .agg(F.sum("_v").cast("decimal(31,2)").alias("total_value"),
               F.sum("_d").cast("decimal(31,2)").alias("dividends"),
               F.count(F.lit(1)).alias("positions")))
-    # Summed per date within each task first: a window would gather all portfolios of a date in one.
+    # Stored, as it is needed twice and working it out takes every day of every lot.
+    t = cut_lineage(t)
+    # Summed per date within each task first: a window would gather all portfolios of a date in one. That leaves one
+    # row for each calendar day, however many portfolios there are, so it can always be broadcast.
     everyone = t.groupBy("date").agg(F.sum("total_value").alias("_all"))
-    return t.join(everyone, "date").select("portfolio", "date", "total_value", "dividends", "positions",
+    return t.join(F.broadcast(everyone), "date").select("portfolio", "date", "total_value", "dividends", "positions",
                     pct(F.col("total_value"), F.col("_all"), scale=2, places=4, precision=14).alias("share_of_all_pct"))
 
 

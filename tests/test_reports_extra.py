@@ -1,7 +1,9 @@
 """Reports without a fixed SQL form, checked against brute-force Python over the same inputs."""
 
+import datetime as dt
 import math
 from collections import defaultdict
+from decimal import Decimal
 
 from ledgerline.plans import market, reports
 
@@ -64,3 +66,18 @@ def test_projection_grows_by_growth_and_reinvested_dividends(spark):
     rows = reports.value_projection(year_end, yearly, years=2).where("step > 0").orderBy("step").collect()
     assert [(r.portfolio, r.year, r.projected_value, r.projected_dividends) for r in rows] == [
         ("A", 2025, 132.0, 11.0), ("A", 2026, 158.4, 13.2)]
+
+
+def test_daily_totals_value_lots_once_and_keep_rows_without_portfolio_or_value(spark, capsys):
+    day, next_day = dt.date(2024, 5, 2), dt.date(2024, 5, 3)
+    rows = [("p", day, "A", 30, 1), ("p", day, "A", None, 0), ("p", day, "B", 10, 0), (None, day, "A", 40, 0), ("q", day, "B", None, 0),
+            ("p", next_day, "A", None, 0), ("q", None, "A", 5, 0)]
+    daily = spark.createDataFrame([(p, d, t, None if v is None else Decimal(v), Decimal(paid)) for p, d, t, v, paid in rows],
+                                  "portfolio string, date date, ticker string, portfolio_value decimal(21,2), received_dividends decimal(21,2)")
+    totals = reports.portfolio_daily_totals(daily)
+    assert {tuple(None if v is None else str(v) for v in r) for r in totals.collect()} == {
+        ("p", "2024-05-02", "40.00", "1.00", "2", "50.0000"), (None, "2024-05-02", "40.00", "0.00", "1", "50.0000"),
+        ("q", "2024-05-02", None, "0.00", "1", None), ("p", "2024-05-03", None, "0.00", "1", None)}
+    totals.explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "ticker" not in plan
