valuation_restatements: value only portfolio days that can differ

Symptom: valuation_restatements shuffled 92 MB for 0.01 GB of tables, half of it to add up portfolio days that it then dropped.
Evidence: It valued 2.6 million position days at both prices and shuffled 1.7 million partial sums, to report 9,565 portfolio days.
Fix: Closes that changed are matched with the positions held then. Only portfolio days found that way get closes and are added up.
Effect: at 1 GB of input CPU 370 -> 351 s, shuffle 1.46 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 1206 -> 885 s, shuffle 10.20 -> 4.40 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 403 -> 503 MB; with hot keys, at 1 GB of input CPU 397 -> 335 s, shuffle 1.23 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 260 -> 260 MB.

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.numbers import money
+from ledgerline.operators.intervals import overlap_join
 from ledgerline.operators.timeseries import DAYS_PER_TASK, as_date, day_spine, dealt_day_spine
 from ledgerline.plans.holdings import holdings
 from ledgerline.plans.prices import latest_quotes
@@ -64,11 +65,18 @@ def valuation_restatements(quotes: DataFrame, lots: DataFrame, end: dt.date | st
     prices = latest_quotes(quotes).select(F.col("trade_date").alias("date"), "ticker", money("close").alias("closing_price"),
                                           F.lit(0).cast("decimal(10,2)").alias("dividend_amount"))
     starts = lots.groupBy("ticker").agg(F.min("lot_date").alias("start"))
-    days = dealt_day_spine(position_spans(lots, end), "from", F.col("until"), ["ticker", "shares", "portfolio_name"], ["ticker", "date"])
+    spans = position_spans(lots, end)
     # Merge joins, as days look no larger than the few rows they come from and would be broadcast.
     final_closes = filled_daily_closes(prices, lots, end).select("ticker", "date", F.col("closing_price").alias("final_close"))
-    positions = (days.join(final_closes.hint("merge"), ["ticker", "date"])
-                 .join(closes_as_known(quotes, starts, end).hint("merge"), ["ticker", "date"], "left"))
+    closes = final_closes.hint("merge").join(closes_as_known(quotes, starts, end).hint("merge"), ["ticker", "date"], "left")
+    changed = closes.where(~F.col("first_close").eqNullSafe(F.col("final_close"))).select("ticker", "date")
+    # A value can differ only on days on which the portfolio held a ticker whose close changed; the others need no closes.
+    in_doubt = (overlap_join(spans, changed.hint("merge"), ["ticker"], ("from", "until"), ("date", "date"))
+                .select("portfolio_name", "date").distinct().withColumn("in_doubt", F.lit(True)))
+    days = dealt_day_spine(spans, "from", F.col("until"), ["ticker", "shares", "portfolio_name"], ["portfolio_name", "date"])
+    # Positions without a portfolio name meet no row here and are all kept.
+    positions = (days.join(in_doubt, ["portfolio_name", "date"], "left").where("in_doubt or portfolio_name is null")
+                 .join(closes.hint("merge"), ["ticker", "date"]))
     totals = positions.groupBy(F.col("portfolio_name").alias("portfolio"), "date").agg(
         F.sum(F.col("shares") * F.col("first_close")).cast("decimal(31,2)").alias("first_value"),
         F.sum(F.col("shares") * F.col("final_close")).cast("decimal(31,2)").alias("final_value"),

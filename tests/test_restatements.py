@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import re
 from decimal import ROUND_HALF_UP, Decimal
 
 from ledgerline.plans.restatements import valuation_restatements
@@ -67,3 +68,20 @@ def test_days_of_few_lots_are_dealt_out_and_never_broadcast(spark, capsys):
     _restated(spark, *_made_up(0)).explain()
     plan = capsys.readouterr().out
     assert "REPARTITION_BY_NUM" in plan and plan.count("SortMergeJoin") >= 2
+
+
+def test_only_days_that_can_differ_are_valued(spark, capsys):
+    _restated(spark, *_made_up(0)).explain()
+    # Portfolio days are matched with those in doubt before any of them gets its closes.
+    assert re.search(r"Join \[portfolio_name#\w+, date#\w+\]", capsys.readouterr().out)
+
+
+def test_repeated_lots_add_up_and_those_without_a_portfolio_are_valued_too(spark):
+    quotes, lots = _made_up(1)
+    own = [lot for lot in lots if lot[4] == "one"]
+    unnamed = [(*lot[:4], None) for lot in own]
+    rows = [tuple(r) for r in _restated(spark, quotes, [*own, *own, *unnamed, *unnamed, (FIRST, None, 5, "n", "one")]).collect()]
+    assert sorted(r[1:] for r in rows if r[0] is None) == sorted(r[1:] for r in rows if r[0] == "one") != []
+    once = {r[1]: r for r in map(tuple, _restated(spark, quotes, own).collect())}
+    assert all(r[3] == (once[r[1]][3] and 2 * once[r[1]][3]) for r in rows)
+    assert _restated(spark, quotes, [(END + dt.timedelta(1), "AA", 1, "n", "one")]).collect() == []
